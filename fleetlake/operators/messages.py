@@ -87,39 +87,65 @@ def parse_messages(
     whole and are refused when fractional -- never truncated.  ``reason`` is null for a
     message that loads; ``bad_fields`` names the fields that could not be converted,
     sorted and comma-joined.  All envelope columns are kept.
+
+    The work is staged in projections -- decode, field text, typed value, verdict -- so
+    each lookup and conversion is computed once and the generated code stays small.
     """
     doc = F.col("_doc")
-    decoded = decode(envelopes)
-    raw = {"dateHour": field_text(doc, "dateHour", aliases)}
-    for c in CHANNELS:
-        raw[c] = field_text(doc, c, aliases)
+    fields = ("dateHour", *CHANNELS, "sensorID")
+    raw = {k: field_text(doc, k, aliases) for k in fields if k != "sensorID"}
     raw["sensorID"] = key_text(doc, "sensorID")
+    staged = decode(envelopes).select(
+        *envelopes.columns,
+        "_text",
+        "_doc",
+        "_object",
+        *[F.when(F.col("_object"), raw[k]).alias(f"_raw_{k}") for k in fields],
+    )
 
-    typed: dict[str, Column] = {"dateHour": iso_text_to_utc(F.col("_raw_dateHour"))}
-    for c in CHANNELS:
-        as_double = number_to_double(F.col(f"_raw_{c}"))
-        typed[c] = whole_to_long(as_double) if c in integer_channels else as_double
-    typed["sensorID"] = F.col("_raw_sensorID")
-
-    staged = decoded.select(
-        "*", *[F.when(F.col("_object"), expr).alias(f"_raw_{k}") for k, expr in raw.items()]
+    def typed(k: str) -> Column:
+        text = F.col(f"_raw_{k}")
+        if k == "dateHour":
+            return iso_text_to_utc(text)
+        if k == "sensorID":
+            return text
+        as_double = number_to_double(text)
+        return whole_to_long(as_double) if k in integer_channels else as_double
+
+    converted = staged.select(
+        *envelopes.columns,
+        "_text",
+        "_doc",
+        "_object",
+        *[F.col(f"_raw_{k}").isNotNull().alias(f"_has_{k}") for k in fields],
+        *[typed(k).alias(k) for k in fields],
+    )
+    bad = {k: F.col(f"_has_{k}") & F.col(k).isNull() for k in fields}
+    flagged = converted.select(
+        *envelopes.columns,
+        "_text",
+        "_doc",
+        "_object",
+        *fields,
+        F.concat_ws(",", *[F.when(bad[k], F.lit(k)) for k in sorted(fields)]).alias("bad_fields"),
     )
-    bad = {k: F.col(f"_raw_{k}").isNotNull() & typed[k].isNull() for k in typed}
-    bad_names = sorted(bad)
-    any_bad = F.greatest(*[b.cast("int") for b in bad.values()]) == 1
     reason = (
         F.when(F.col("_text").isNull(), F.lit("bad_utf8"))
         .when(F.col("_doc").isNull(), F.lit("bad_json"))
         .when(~F.col("_object"), F.lit("not_object"))
-        .when(any_bad, F.lit("bad_value"))
+        .when(F.col("bad_fields") != "", F.lit("bad_value"))
     )
-    out_cols = [c for c in envelopes.columns] + [
-        typed[k].alias(k) for k in ("dateHour", "sensorID", *CHANNELS)
-    ]
-    return staged.select(
-        *out_cols,
-        reason.alias("reason"),
-        F.concat_ws(",", *[F.when(bad[k], F.lit(k)) for k in bad_names]).alias("bad_fields"),
+    # The guard is always true.  Being non-deterministic, it keeps the optimizer from
+    # pushing later filters on ``reason`` below this projection, which would copy every
+    # field conversion into the filter condition and blow up the generated code.
+    guarded = F.when(F.spark_partition_id() >= 0, reason)
+    return flagged.select(
+        *envelopes.columns,
+        "dateHour",
+        "sensorID",
+        *CHANNELS,
+        guarded.alias("reason"),
+        "bad_fields",
     )
 
 
@@ -170,13 +196,14 @@ def missing_keys(envelopes: DataFrame, required: Sequence[str] = REQUIRED_KEYS)
     """
     doc = F.col("_doc")
     names = sorted(required)
-    lacks = [F.when(~has_key(doc, k), F.lit(k)) for k in names]
-    decoded = decode(envelopes)
-    missing = F.when(F.col("_object"), F.concat_ws(",", *lacks))
-    count = F.when(
-        F.col("_object"), sum((~has_key(doc, k)).cast("int") for k in names)
-    ).cast("int")
-    return decoded.withColumn("missing", missing).withColumn("n_missing", count)
+    flags = decode(envelopes).select(
+        "*", *[(~has_key(doc, k)).alias(f"_lacks_{i}") for i, k in enumerate(names)]
+    )
+    lacks = [F.when(F.col(f"_lacks_{i}"), F.lit(k)) for i, k in enumerate(names)]
+    count = sum(F.col(f"_lacks_{i}").cast("int") for i in range(len(names)))
+    return flags.withColumn("missing", F.when(F.col("_object"), F.concat_ws(",", *lacks))).withColumn(
+        "n_missing", F.when(F.col("_object"), count).cast("int")
+    )
 
 
 def json_status(envelopes: DataFrame) -> DataFrame:
