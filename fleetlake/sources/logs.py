@@ -81,13 +81,16 @@ def readings(
     copies: DataFrame,
     sep: str = LOG_SEPARATOR,
     keep_cells: bool = False,
+    keep_extra: bool = False,
 ) -> DataFrame:
     """Every line after line 1 of the given file copies, with cells bound by header name.
 
     Output: ``source_file, generation, line_no, dateHour`` and the 14 channels as doubles.
     ``dateHour`` is ``yyyy-MM-dd[T ]HH:mm:ss[.f]`` read as UTC, else null; a channel cell is
     a decimal number, else null (empty, ``NaN``, ``ERR``); absent channels are null.
-    With ``keep_cells``, also ``_cells`` (number of cells) and ``_columns`` (header width).
+    With ``keep_cells``, also ``_cells`` (number of cells) and ``_columns`` (header width);
+    with ``keep_extra``, also ``extra_columns``: header columns beyond dateHour and the 14
+    channels (such as ``Fuel_Level``), as (name, cell text) pairs in header order.
     """
     layouts = file_layouts(lines, copies, sep)
     body = lines.where(F.col("line_no") > 1).withColumn(
@@ -109,6 +112,14 @@ def readings(
     ]
     if keep_cells:
         cols += [F.size("_cell").alias("_cells"), F.size("columns").alias("_columns")]
+    if keep_extra:
+        known = F.array(*[F.lit(c) for c in ("dateHour", *CHANNELS)])
+        pairs = F.arrays_zip(F.col("columns").alias("name"), F.col("_cell").alias("value"))
+        cols.append(
+            F.filter(pairs, lambda x: x["name"].isNotNull() & ~F.array_contains(known, x["name"])).alias(
+                "extra_columns"
+            )
+        )
     return joined.select(*cols)
 
 
