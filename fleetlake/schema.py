@@ -103,6 +103,11 @@ WAREHOUSE_SCHEMA = T.StructType(
 
 WAREHOUSE_COLUMNS: tuple[str, ...] = tuple(WAREHOUSE_SCHEMA.fieldNames())
 
+
+def hourly_warehouse_schema() -> T.StructType:
+    """The warehouse schema plus its ``event_hour`` partition column (a new object each call)."""
+    return T.StructType(list(WAREHOUSE_SCHEMA.fields) + [T.StructField("event_hour", T.StringType())])
+
 READING_COLUMNS: tuple[str, ...] = ("dateHour", "sensorID") + CHANNELS
 
 ARCHIVE_SCHEMA = T.StructType(
