@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.convert import iso_text_to_utc, number_to_double, whole_to_long
 from fleetlake.functions.timeaxis import event_hour, floor_to
+from fleetlake.operators.spread import spread
 from fleetlake.schema import CHANNEL_ALIASES, CHANNELS, INTEGER_CHANNELS, REQUIRED_KEYS
 
 ENVELOPE_COLUMNS = ("message_id", "topic", "clientid", "publish_time", "payload")
@@ -45,9 +46,13 @@ def payload_text(payload: Column) -> Column:
 
 
 def decode(envelopes: DataFrame) -> DataFrame:
-    """Add ``_text`` (valid UTF-8 text), ``_doc`` (strict JSON as VARIANT) and ``_object``."""
+    """Add ``_text`` (valid UTF-8 text), ``_doc`` (strict JSON as VARIANT) and ``_object``.
+
+    Parsing is the expensive step, so input that scans as too few partitions is spread
+    over the cluster first (see :func:`fleetlake.operators.spread.spread`).
+    """
     return (
-        envelopes.withColumn("_text", payload_text(F.col("payload")))
+        spread(envelopes).withColumn("_text", payload_text(F.col("payload")))
         .withColumn("_doc", F.try_parse_json("_text"))
         .withColumn("_object", F.col("_doc").isNotNull() & F.col("_text").rlike(_OBJECT_START))
     )

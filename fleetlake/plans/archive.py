@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from fleetlake.schema import (
     hourly_warehouse_schema,
 )
 from fleetlake.session import work_dir
-from fleetlake.sinks.lake import write_partitioned
+from fleetlake.sinks.lake import hours_between, write_partitioned
 from fleetlake.sources import tables
 from fleetlake.sources.archive import ARCHIVE_TZ, typed_archive
 
@@ -110,18 +109,6 @@ FROM x FULL OUTER JOIN w ON x.sensorID = w.sensorID AND x.hour = w.hour"""
 )
 
 
-def _hours(from_ts: str, to_ts: str) -> list[str]:
-    """Names of the hour partitions overlapping [from, to)."""
-    lo = datetime.fromisoformat(from_ts.replace("Z", "+00:00")).astimezone(timezone.utc)
-    hi = datetime.fromisoformat(to_ts.replace("Z", "+00:00")).astimezone(timezone.utc)
-    h = lo.replace(minute=0, second=0, microsecond=0)
-    out = []
-    while h < hi:
-        out.append(h.strftime("%Y-%m-%d-%H"))
-        h += timedelta(hours=1)
-    return out
-
-
 def archive_as_warehouse(archive: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Typed archive rows in warehouse layout; rows with a fractional integer channel are skipped."""
     typed = typed_archive(archive)
@@ -146,7 +133,7 @@ def replace_hours(spark: SparkSession, table: str, rows: DataFrame, from_ts: str
     overwritten with an empty file set.
     """
     lo, hi = F.to_timestamp(F.lit(from_ts)), F.to_timestamp(F.lit(to_ts))
-    hours = _hours(from_ts, to_ts)
+    hours = hours_between(from_ts, to_ts)
     schema = hourly_warehouse_schema()
     current = spark.read.schema(schema).parquet(table)
     kept = current.where(F.col("event_hour").isin(hours) & ~((F.col("dateHour") >= lo) & (F.col("dateHour") < hi)))

@@ -34,12 +34,16 @@ def _read_table(spark: SparkSession, path: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, data_dir: str, root: str, window_seconds: int = 60) -> None:
     """Parse the stream, append readings to ``root/stream_table`` and refusals to ``root/rejects``."""
 
-    def sink(parsed: DataFrame, batch_id: int) -> None:
-        write_batch(msg.stream_readings(parsed, window_seconds), f"{root}/stream_table", batch_id)
-        write_batch(msg.rejected_rows(parsed), f"{root}/rejects", batch_id)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = msg.parse_messages(batch).persist()
+        try:
+            write_batch(msg.stream_readings(parsed, window_seconds), f"{root}/stream_table", batch_id)
+            write_batch(msg.rejected_rows(parsed), f"{root}/rejects", batch_id)
+        finally:
+            parsed.unpersist()
 
-    parsed = msg.parse_messages(table_stream(spark, data_dir, MESSAGES))
-    run(parsed.writeStream.foreachBatch(for_each_batch(sink)), f"{root}/_checkpoint")
+    stream = table_stream(spark, data_dir, MESSAGES)
+    run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -52,12 +56,18 @@ def stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -
 def warehouse_load_stream(spark: SparkSession, data_dir: str, root: str) -> None:
     """Load messages into ``root/warehouse`` (hour partitions) and refusals into ``root/errors``."""
 
-    def sink(parsed: DataFrame, batch_id: int) -> None:
-        write_batch(msg.warehouse_rows(parsed), f"{root}/warehouse", batch_id, partition_by=["event_hour"])
-        write_batch(msg.rejected_rows(parsed), f"{root}/errors", batch_id)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = msg.parse_for_warehouse(batch).persist()
+        try:
+            rows = msg.warehouse_rows(parsed)
+            rows = rows.repartitionByRange(batch.sparkSession.sparkContext.defaultParallelism, "event_hour", "dateHour")
+            write_batch(rows, f"{root}/warehouse", batch_id, partition_by=["event_hour"])
+            write_batch(msg.rejected_rows(parsed), f"{root}/errors", batch_id)
+        finally:
+            parsed.unpersist()
 
-    parsed = msg.parse_for_warehouse(table_stream(spark, data_dir, MESSAGES))
-    run(parsed.writeStream.foreachBatch(for_each_batch(sink)), f"{root}/_checkpoint")
+    stream = table_stream(spark, data_dir, MESSAGES)
+    run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
 
 
 def read_loaded_warehouse(spark: SparkSession, path: str) -> DataFrame:
