@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.convert import nan_to_null
 from fleetlake.operators.ranking import exact_quantiles
+from fleetlake.operators.spread import spread
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("p25", "p50", "p75")
@@ -55,6 +56,7 @@ def describe_channels(df: DataFrame, channels: Sequence[str]) -> DataFrame:
     exchange).  Quartiles come from :func:`exact_quantiles` over the long form, which
     never buffers a whole channel in one task.
     """
+    df = spread(df)
     moments = _moments(df, channels)
     quartiles = exact_quantiles(
         _channel_values(df, channels), ["channel"], "value", QUARTILES, QUARTILE_NAMES
@@ -85,7 +87,7 @@ def describe_channels_approx(
             F.max(v).alias(f"{c}__max"),
             F.percentile_approx(v, list(QUARTILES), accuracy).alias(f"{c}__q"),
         ]
-    wide = df.agg(*aggs)
+    wide = spread(df).agg(*aggs)
     rows = [
         F.struct(
             F.lit(c).alias("channel"),
@@ -112,7 +114,7 @@ def channel_correlations(df: DataFrame, channels: Sequence[str]) -> DataFrame:
     """
     pairs = [(a, b) for i, a in enumerate(channels) for b in channels[i + 1 :]]
     values = {c: nan_to_null(F.col(c).cast("double")) for c in channels}
-    expanded = df.select(
+    expanded = spread(df).select(
         F.inline(
             F.array(
                 *[
