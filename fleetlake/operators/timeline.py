@@ -107,9 +107,13 @@ def trailing_mean(
     base = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
         key, ts, value, _bucket(ts, width_s).cast("long").alias("_bucket")
     )
-    own = base.withColumn("_own", F.lit(True))
-    context = base.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(context).withColumn("_t", F.unix_micros(F.col(ts)))
+    # One scan: each row is emitted for its own bucket and, as context, for the next one.
+    both = (
+        base.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumn("_bucket", F.col("_bucket") + F.col("_shift"))
+        .withColumn("_own", F.col("_shift") == 0)
+        .withColumn("_t", F.unix_micros(F.col(ts)))
+    )
     w = (
         Window.partitionBy(key, "_bucket")
         .orderBy("_t")
