@@ -45,6 +45,7 @@ WITH_SQL = {
     "external_table": (lg.external_table, lg.EXTERNAL_TABLE_SQL),
     "expire_by_age": (lg.expire_by_age, lg.EXPIRE_BY_AGE_SQL),
     "materialize_model": (lg.materialize_model, lg.MATERIALIZE_MODEL_SQL),
+    "log_file_audit": (lg.log_file_audit, lg.LOG_FILE_AUDIT_SQL),
     "archive_recovery": (ar.archive_recovery, ar.ARCHIVE_RECOVERY_SQL),
     "archive_batch_audit": (ar.archive_batch_audit, ar.ARCHIVE_BATCH_AUDIT_SQL),
     "archive_warehouse_reconcile": (ar.archive_warehouse_reconcile, ar.ARCHIVE_WAREHOUSE_RECONCILE_SQL),
