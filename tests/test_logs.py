@@ -67,3 +67,11 @@ def test_object_names(spark):
     df = spark.createDataFrame([("inbox/a.csv.d/b.csv",), ("inbox/K1_x+retry.csv",)], "p string")
     names = [r[0] for r in df.select(logs.object_name(F.col("p"))).collect()]
     assert names == ["raw/b.parquet", "raw/K1_x+retry.parquet"]
+
+
+def test_batches_generated_in_chunks_match(spark, odd):
+    from fleetlake.plans.logs import count_batches
+
+    whole = sorted(tuple(r) for r in count_batches(spark, odd, n=10).collect())
+    chunked = sorted(tuple(r) for r in count_batches(spark, odd, n=10, chunk=2).collect())
+    assert whole == chunked and len(whole) > 4
