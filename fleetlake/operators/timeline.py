@@ -1,18 +1,16 @@
 """Per-sensor time-line operators: sessions, silences and trailing means.
 
-All three are "look at the previous reading of the same sensor" problems.  A window
-``PARTITION BY sensor ORDER BY time`` would send all of a sensor's history to one task,
-and one sensor may send a third of all readings.  Instead, time is cut into buckets as
-wide as the gap (or window) being looked for:
-
-* two readings in the same bucket are less than one width apart, so a silence longer
-  than the width can only fall *between* buckets; per-(sensor, bucket) first/last times
-  come from a map-side combined aggregate and the look-back runs over those few rows;
-* a trailing window of one width only reaches back into the previous bucket, so each
-  row is compared against its own and the previous bucket only.
-
-A bucket holds at most one width of one sensor's readings -- bounded by the sensor's
-sampling rate, however long the history is.
+All three look back at earlier readings of the same sensor.  A window ``PARTITION BY
+sensor ORDER BY time`` would send all of a sensor's history to one task, and one sensor
+may send a third of all readings.  Instead:
+
+* Sessions and silences cut time into buckets as wide as the gap looked for.  Two
+  readings in the same bucket are less than one width apart, so a silence longer than
+  the width can only fall *between* buckets.  Per-(sensor, bucket) first/last times come
+  from a map-side combined aggregate, and the look-back runs over those summary rows --
+  at most one per bucket, however many readings a bucket holds.
+* Trailing means need every row, so they are differences of running totals over
+  range-partitioned data (see :func:`trailing_mean`).
 """
 
 from __future__ import annotations
@@ -22,6 +20,10 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.convert import nan_to_null
 from fleetlake.functions.timeaxis import seconds_between
+from fleetlake.session import materialize
+
+# Exact type for running sums of channel values (18 integer and 18 fractional digits).
+_EXACT = "decimal(36,18)"
 
 
 def _bucket(ts_col: str, width_s: float):
@@ -96,33 +98,86 @@ def trailing_mean(
     ts: str = "dateHour",
     value: str = "gpsSpeed",
     width_s: float = 300.0,
+    partitions: int | None = None,
 ) -> DataFrame:
     """For every row, the count and mean of ``value`` over the key's rows in [t - width, t].
 
-    Each row is also copied into the next bucket as context, so every bucket sees its
-    own rows plus the previous bucket's; the range window then runs inside a
-    (key, bucket) partition whose size is bounded by one sensor's rate over two widths.
+    Computed as a difference of running totals, so no partition ever holds more than one
+    range of the sorted data -- even when one key, or one moment, holds most rows:
+
+    * every row also emits two probes, one just before ``t - width`` and one just after
+      ``t`` (rows at the same time sort between them);
+    * rows and probes are range-partitioned on (key, time); running count and sum of the
+      present values are taken inside each range and offset by the totals of the key's
+      earlier ranges (one row per key and range);
+    * a row's window is its upper probe minus its lower probe, joined back by row id.
+
+    Sums are exact decimals, so subtracting two large running totals loses nothing.
     """
-    micros_width = int(round(width_s * 1_000_000))
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = int(round(width_s * 1_000_000))
     base = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
-        key, ts, value, _bucket(ts, width_s).cast("long").alias("_bucket")
+        F.col(key).alias("_k"),
+        F.col(ts).alias("_ts"),
+        F.col(value).alias("_raw"),
+        F.unix_micros(F.col(ts)).alias("_t"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    amount = nan_to_null(F.col("_raw")).cast(_EXACT)
+    real = base.select("_k", "_t", F.lit(1).alias("_kind"), "_id", "_ts", "_raw", amount.alias("_v"))
+    probe = base.select(
+        "_k",
+        F.explode(
+            F.array(
+                F.struct((F.col("_t") - width).alias("_t"), F.lit(0).alias("_kind")),
+                F.struct(F.col("_t").alias("_t"), F.lit(2).alias("_kind")),
+            )
+        ).alias("_p"),
+        "_id",
+    ).select(
+        "_k",
+        "_p._t",
+        "_p._kind",
+        "_id",
+        F.lit(None).cast("timestamp").alias("_ts"),
+        F.lit(None).cast("double").alias("_raw"),
+        F.lit(None).cast(_EXACT).alias("_v"),
+    )
+    ranged = materialize(
+        real.unionByName(probe)
+        .repartitionByRange(n_parts, "_k", "_t", "_kind")
+        .withColumn("_part", F.spark_partition_id()),
+        "trailing",
+    )
+    per_part = ranged.groupBy("_k", "_part").agg(F.count("_v").alias("_pn"), F.sum("_v").alias("_ps"))
+    earlier = Window.partitionBy("_k").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "_k",
+        "_part",
+        F.coalesce(F.sum("_pn").over(earlier), F.lit(0)).alias("_on"),
+        F.coalesce(F.sum("_ps").over(earlier), F.lit(0).cast(_EXACT)).alias("_os"),
     )
-    # One scan: each row is emitted for its own bucket and, as context, for the next one.
-    both = (
-        base.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("_bucket", F.col("_bucket") + F.col("_shift"))
-        .withColumn("_own", F.col("_shift") == 0)
-        .withColumn("_t", F.unix_micros(F.col(ts)))
+    running = Window.partitionBy("_k", "_part").orderBy("_t", "_kind").rowsBetween(
+        Window.unboundedPreceding, 0
     )
-    w = (
-        Window.partitionBy(key, "_bucket")
-        .orderBy("_t")
-        .rangeBetween(-micros_width, 0)
+    probes = (
+        ranged.withColumn("_cn", F.count("_v").over(running))
+        .withColumn("_cs", F.coalesce(F.sum("_v").over(running), F.lit(0).cast(_EXACT)))
+        .where(F.col("_kind") != 1)
+        .join(offsets, ["_k", "_part"])
+        .select("_id", "_kind", (F.col("_on") + F.col("_cn")).alias("_n"), (F.col("_os") + F.col("_cs")).alias("_s"))
     )
-    v = nan_to_null(F.col(value))
-    return (
-        both.withColumn("rolling_n", F.count(v).over(w))
-        .withColumn("rolling_mean", F.avg(v).over(w))
-        .where("_own")
-        .select(key, ts, value, F.col("rolling_n").cast("long").alias("rolling_n"), "rolling_mean")
+    lower = probes.where(F.col("_kind") == 0).select("_id", F.col("_n").alias("_lo_n"), F.col("_s").alias("_lo_s"))
+    upper = probes.where(F.col("_kind") == 2).select("_id", F.col("_n").alias("_hi_n"), F.col("_s").alias("_hi_s"))
+    rows = ranged.where(F.col("_kind") == 1).select("_id", "_k", "_ts", "_raw")
+    # Row ids are unique: these joins have no hot key.
+    joined = rows.join(upper, "_id").join(lower, "_id")
+    count = (F.col("_hi_n") - F.col("_lo_n")).cast("long")
+    total = F.col("_hi_s") - F.col("_lo_s")
+    return joined.select(
+        F.col("_k").alias(key),
+        F.col("_ts").alias(ts),
+        F.col("_raw").alias(value),
+        count.alias("rolling_n"),
+        F.when(count > 0, (total / count).cast("double")).alias("rolling_mean"),
     )
