@@ -75,3 +75,27 @@ def test_batches_generated_in_chunks_match(spark, odd):
     whole = sorted(tuple(r) for r in count_batches(spark, odd, n=10).collect())
     chunked = sorted(tuple(r) for r in count_batches(spark, odd, n=10, chunk=2).collect())
     assert whole == chunked and len(whole) > 4
+
+
+def test_reloading_a_source_replaces_only_its_object(spark, landed):
+    import glob
+    import os
+    import tempfile
+
+    from fleetlake.plans.logs import ingest_logs, read_raw_zone
+
+    lines, _ = landed
+    zone = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/raw"
+    first = lines.where(F.col("generation").isin(1, 2)).select("source_file", "generation").distinct()
+    ingest_logs(lines, first, zone)
+    other = glob.glob(f"{zone}/object=K300000_2026-03-06T00-00-00.000Z.parquet/*.parquet")
+    stamps = {f: os.stat(f).st_mtime_ns for f in other}
+    reload = lines.where(F.col("generation") == 7).select("source_file", "generation").distinct()
+    ingest_logs(lines, reload, zone)
+    assert {f: os.stat(f).st_mtime_ns for f in other} == stamps
+    raw = read_raw_zone(spark, zone)
+    reloaded = raw.where(F.col("object") == "K300000_2026-03-05T09-17-43.409Z.parquet").collect()
+    assert [r["gpsSpeed"] for r in reloaded] == [66.0] and reloaded[0]["generation"] == 7
+    assert raw.where(F.col("object") == "K300000_2026-03-06T00-00-00.000Z.parquet").count() == 2
+    extra = raw.where(F.col("object") == "K300000_2026-03-06T00-00-00.000Z.parquet").orderBy("line_no").first()
+    assert [(e["name"], e["value"]) for e in extra["extra_columns"]] == [("Fuel_Level", "33")]
