@@ -40,7 +40,7 @@ def warehouse_channel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_channels(tables.warehouse(spark, data_dir), CHANNELS)
 
 
-def _profile_sql(exact: bool) -> str:
+def _profile_sql() -> str:
     parts = []
     for c in CHANNELS:
         v = f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
@@ -52,7 +52,7 @@ def _profile_sql(exact: bool) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-WAREHOUSE_CHANNEL_PROFILE_SQL = _profile_sql(True)
+WAREHOUSE_CHANNEL_PROFILE_SQL = _profile_sql()
 
 
 def channel_profile_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
