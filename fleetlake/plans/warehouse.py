@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.convert import nan_to_null
-from fleetlake.functions.timeaxis import utc_day, utc_hour
+from fleetlake.functions.timeaxis import floor_to, utc_day, utc_hour
 from fleetlake.operators.profile import (
     channel_correlations,
     describe_channels,
@@ -410,3 +410,28 @@ UNION ALL SELECT 'relationship_clientid', count(*) FROM warehouse_readings w
 
 def quality_checks_sql() -> str:
     return f"SELECT test, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM ({QUALITY_CHECKS_SQL})"
+
+
+def sensor_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each hour a sensor reported in: readings and distinct active minutes.
+
+    ``coverage`` is active minutes over 60.  A connected sensor reports every minute;
+    low coverage points at a flaky link or a parked vehicle.
+    """
+    rows = _sensor_rows(spark, data_dir)
+    return (
+        rows.groupBy("sensorID", utc_hour(F.col("dateHour")).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count_distinct(floor_to(F.col("dateHour"), 60)).alias("active_minutes"),
+        )
+        .withColumn("coverage", F.col("active_minutes") / F.lit(60.0))
+    )
+
+
+SENSOR_HOURLY_COVERAGE_SQL = """
+SELECT clientid AS sensorID, date_trunc('hour', timezone('UTC', dateHour)) AS hour, count(*) AS readings,
+       count(DISTINCT date_trunc('minute', timezone('UTC', dateHour))) AS active_minutes,
+       count(DISTINCT date_trunc('minute', timezone('UTC', dateHour))) / 60.0 AS coverage
+FROM warehouse_readings WHERE clientid IS NOT NULL AND dateHour IS NOT NULL GROUP BY 1, 2
+"""

@@ -21,6 +21,7 @@ WITH_SQL = {
     "sensor_gaps": (wh.sensor_gaps, wh.SENSOR_GAPS_SQL),
     "rolling_speed_mean": (wh.rolling_speed_mean, wh.ROLLING_SPEED_MEAN_SQL),
     "quality_checks": (wh.quality_checks, wh.quality_checks_sql()),
+    "sensor_hourly_coverage": (wh.sensor_hourly_coverage, wh.SENSOR_HOURLY_COVERAGE_SQL),
     "topic_hourly_throughput": (ms.topic_hourly_throughput, ms.TOPIC_HOURLY_THROUGHPUT_SQL),
     "top_sensors_by_volume": (ms.top_sensors_by_volume, ms.TOP_SENSORS_BY_VOLUME_SQL),
     "duplicate_messages": (ms.duplicate_messages, ms.DUPLICATE_MESSAGES_SQL),
@@ -31,6 +32,7 @@ WITH_SQL = {
     "message_reject_summary": (ms.message_reject_summary, ms.MESSAGE_REJECT_SUMMARY_SQL),
     "window_assignment_shift": (ms.window_assignment_shift, ms.WINDOW_ASSIGNMENT_SHIFT_SQL),
     "arrival_lateness": (ms.arrival_lateness, ms.ARRIVAL_LATENESS_SQL),
+    "parse_messages": (ms.parse_outcomes, ms.PARSE_OUTCOMES_SQL),
     "latest_version": (lg.latest_version, lg.LATEST_VERSION_SQL),
     "scan_file_manifest": (lg.scan_file_manifest, lg.SCAN_FILE_MANIFEST_SQL),
     "tag_sensor": (lg.tag_sensor, lg.TAG_SENSOR_SQL),
