@@ -134,14 +134,33 @@ def stream_relay(
 
 
 def dedupe_stream(spark: SparkSession, data_dir: str, root: str, horizon: str = "1 hour") -> None:
-    """Drop redelivered copies (same message id within ``horizon`` of publish time) into ``root/messages``.
-
-    State is bounded: an id is forgotten once the publish-time watermark passes it by
-    ``horizon``.  The file sink commits each batch exactly once.
+    """Keep one row per message id in ``root/messages``, dropping redelivered copies.
+
+    Copies of a message share its id and publish time, so the stream is aggregated on
+    (message_id, publish_time): the aggregate's map-side partial step collapses copies
+    inside every task, so even a message redelivered millions of times sends one row
+    per task through the shuffle.  The watermark evicts an id's state once publish time
+    has moved ``horizon`` past it.  Updated ids are upserted into a table keyed by id
+    and partitioned by publish hour, so an id seen again in a later batch rewrites its
+    own identical row instead of adding one.
     """
     stream = table_stream(spark, data_dir, MESSAGES)
-    deduped = stream.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["message_id"])
-    writer = deduped.writeStream.format("parquet").option("path", f"{root}/messages").outputMode("append")
+    firsts = (
+        stream.withWatermark("publish_time", horizon)
+        .groupBy("message_id", "publish_time")
+        .agg(F.min(F.struct("topic", "clientid", "payload")).alias("m"))
+        .select(
+            "message_id",
+            "m.topic",
+            "m.clientid",
+            "publish_time",
+            "m.payload",
+            F.date_format("publish_time", "yyyy-MM-dd-HH").alias("publish_hour"),
+        )
+    )
+    writer = firsts.writeStream.outputMode("update").foreachBatch(
+        _upsert_sink(root, "messages", ["message_id"], "publish_hour")
+    )
     run(writer, f"{root}/_checkpoint")
 
 
@@ -149,7 +168,7 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str, horizon: str = "1
     """The message stream without redelivered copies, first arrival of each id kept."""
     root = _paths(spark, "stream_dedupe", root)
     dedupe_stream(spark, data_dir, root, horizon)
-    return spark.read.parquet(f"{root}/messages")
+    return spark.read.parquet(f"{root}/messages").drop("publish_hour")
 
 
 # --- state tables ------------------------------------------------------------------------
@@ -159,7 +178,7 @@ def _upsert_sink(root: str, table: str, keys: list[str], part_col: str):
     def sink(updated: DataFrame, batch_id: int) -> None:
         upsert_partitions(updated, f"{root}/{table}", keys, part_col, f"{root}/_staging/{table}/{batch_id}")
 
-    return for_each_batch(sink)
+    return sink
 
 
 def latest_state_stream(spark: SparkSession, data_dir: str, root: str, buckets: int = 16) -> None:
