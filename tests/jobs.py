@@ -3,6 +3,7 @@
 from fleetlake.plans import archive as ar
 from fleetlake.plans import logs as lg
 from fleetlake.plans import messages as ms
+from fleetlake.plans import models as md
 from fleetlake.plans import storage as st
 from fleetlake.plans import warehouse as wh
 from fleetlake.streaming import messages as sm
@@ -65,3 +66,16 @@ WITH_SQL = {
     "minute_window_stream": (sm.minute_window_stream, sm.MINUTE_WINDOW_STREAM_SQL),
     "drain_inbox": (sr.drain_inbox, sr.DRAIN_INBOX_SQL),
 }
+
+WITHOUT_SQL = {
+    "channel_profile_approx": wh.channel_profile_approx,
+    "sensor_speed_percentiles_approx": wh.sensor_speed_percentiles_approx,
+    "active_sensors_approx": ms.active_sensors_approx,
+    "delimited_records": st.delimited_records,
+    "format_records": st.format_records,
+    "stream_fan_out": sr.stream_fan_out,
+    "driving_state_clusters": md.driving_state_clusters,
+    "channel_anomaly_model": md.channel_anomaly_model,
+}
+
+ALL_JOBS = {**{k: v[0] for k, v in WITH_SQL.items()}, **WITHOUT_SQL}
