@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.convert import whole_to_long
 from fleetlake.functions.timeaxis import event_hour, utc_hour
-from fleetlake.plans.storage import HOUR_RANGE_COLUMNS, write_hour_partitions
+from fleetlake.plans.storage import HOUR_RANGE_COLUMNS, read_hours, write_hour_partitions
 from fleetlake.schema import (
     ARCHIVE_SCHEMA,
     CHANNELS,
@@ -135,8 +135,8 @@ def replace_hours(spark: SparkSession, table: str, rows: DataFrame, from_ts: str
     lo, hi = F.to_timestamp(F.lit(from_ts)), F.to_timestamp(F.lit(to_ts))
     hours = hours_between(from_ts, to_ts)
     schema = hourly_warehouse_schema()
-    current = spark.read.schema(schema).parquet(table)
-    kept = current.where(F.col("event_hour").isin(hours) & ~((F.col("dateHour") >= lo) & (F.col("dateHour") < hi)))
+    current = read_hours(spark, table, hours)
+    kept = current.where(~((F.col("dateHour") >= lo) & (F.col("dateHour") < hi)))
     incoming = rows.where((F.col("dateHour") >= lo) & (F.col("dateHour") < hi)).withColumn(
         "event_hour", event_hour(F.col("dateHour"))
     )
