@@ -124,28 +124,28 @@ def trailing_mean(
         F.monotonically_increasing_id().alias("_id"),
     )
     amount = nan_to_null(F.col("_raw")).cast(_EXACT)
-    real = base.select("_k", "_t", F.lit(1).alias("_kind"), "_id", "_ts", "_raw", amount.alias("_v"))
-    probe = base.select(
+    no_ts, no_raw, no_v = F.lit(None).cast("timestamp"), F.lit(None).cast("double"), F.lit(None).cast(_EXACT)
+
+    def event(t, kind, ts_col, raw_col, v_col):
+        return F.struct(
+            t.alias("_t"), F.lit(kind).alias("_kind"), ts_col.alias("_ts"), raw_col.alias("_raw"), v_col.alias("_v")
+        )
+
+    # The row and its two probes come from one projection, so all three carry the same
+    # row id even when a task is recomputed.
+    events = base.select(
         "_k",
+        "_id",
         F.explode(
             F.array(
-                F.struct((F.col("_t") - width).alias("_t"), F.lit(0).alias("_kind")),
-                F.struct(F.col("_t").alias("_t"), F.lit(2).alias("_kind")),
+                event(F.col("_t"), 1, F.col("_ts"), F.col("_raw"), amount),
+                event(F.col("_t") - width, 0, no_ts, no_raw, no_v),
+                event(F.col("_t"), 2, no_ts, no_raw, no_v),
             )
-        ).alias("_p"),
-        "_id",
-    ).select(
-        "_k",
-        "_p._t",
-        "_p._kind",
-        "_id",
-        F.lit(None).cast("timestamp").alias("_ts"),
-        F.lit(None).cast("double").alias("_raw"),
-        F.lit(None).cast(_EXACT).alias("_v"),
-    )
+        ).alias("_e"),
+    ).select("_k", "_id", "_e._t", "_e._kind", "_e._ts", "_e._raw", "_e._v")
     ranged = materialize(
-        real.unionByName(probe)
-        .repartitionByRange(n_parts, "_k", "_t", "_kind")
+        events.repartitionByRange(n_parts, "_k", "_t", "_kind")
         .withColumn("_part", F.spark_partition_id()),
         "trailing",
     )
