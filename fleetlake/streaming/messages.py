@@ -31,8 +31,13 @@ def _read_table(spark: SparkSession, path: str) -> DataFrame:
 # --- ingest ------------------------------------------------------------------------------
 
 
-def ingest_stream(spark: SparkSession, data_dir: str, root: str, window_seconds: int = 60) -> None:
-    """Parse the stream, append readings to ``root/stream_table`` and refusals to ``root/rejects``."""
+def ingest_stream(
+    spark: SparkSession, data_dir: str, root: str, window_seconds: int = 60, source: DataFrame | None = None
+) -> None:
+    """Parse the stream, append readings to ``root/stream_table`` and refusals to ``root/rejects``.
+
+    ``source`` replaces the landed table with another envelope stream (see ``kafka_stream``).
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = msg.parse_messages(batch).persist()
@@ -42,7 +47,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, root: str, window_seconds:
         finally:
             parsed.unpersist()
 
-    stream = table_stream(spark, data_dir, MESSAGES)
+    stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
     run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
 
 
@@ -53,7 +58,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -
     return _read_table(spark, f"{root}/stream_table")
 
 
-def warehouse_load_stream(spark: SparkSession, data_dir: str, root: str) -> None:
+def warehouse_load_stream(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None = None) -> None:
     """Load messages into ``root/warehouse`` (hour partitions) and refusals into ``root/errors``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +71,7 @@ def warehouse_load_stream(spark: SparkSession, data_dir: str, root: str) -> None
         finally:
             parsed.unpersist()
 
-    stream = table_stream(spark, data_dir, MESSAGES)
+    stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
     run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
 
 
@@ -91,6 +96,7 @@ def relay_stream(
     root: str,
     source_topic: str = DEFAULT_TOPIC,
     target_topic: str | None = None,
+    source: DataFrame | None = None,
 ) -> None:
     """Forward valid JSON payloads on ``source_topic`` unchanged to ``root/topic``.
 
@@ -107,7 +113,8 @@ def relay_stream(
         incomplete = ok.where(F.col("_object") & (F.col("n_missing") > 0)).select("message_id", "missing", "n_missing")
         write_batch(incomplete, f"{root}/incomplete", batch_id)
 
-    stream = table_stream(spark, data_dir, MESSAGES).where(F.col("topic") == source_topic)
+    stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
+    stream = stream.where(F.col("topic") == source_topic)
     checked = msg.missing_keys(stream).withColumn(
         "status",
         F.when(F.col("_text").isNull(), F.lit("bad_utf8"))
@@ -133,7 +140,9 @@ def stream_relay(
 # --- dedupe ------------------------------------------------------------------------------
 
 
-def dedupe_stream(spark: SparkSession, data_dir: str, root: str, horizon: str = "1 hour") -> None:
+def dedupe_stream(
+    spark: SparkSession, data_dir: str, root: str, horizon: str = "1 hour", source: DataFrame | None = None
+) -> None:
     """Keep one row per message id in ``root/messages``, dropping redelivered copies.
 
     Copies of a message share its id and publish time, so the stream is aggregated on
@@ -144,7 +153,7 @@ def dedupe_stream(spark: SparkSession, data_dir: str, root: str, horizon: str =
     and partitioned by publish hour, so an id seen again in a later batch rewrites its
     own identical row instead of adding one.
     """
-    stream = table_stream(spark, data_dir, MESSAGES)
+    stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
     firsts = (
         stream.withWatermark("publish_time", horizon)
         .groupBy("message_id", "publish_time")
@@ -181,13 +190,15 @@ def _upsert_sink(root: str, table: str, keys: list[str], part_col: str):
     return sink
 
 
-def latest_state_stream(spark: SparkSession, data_dir: str, root: str, buckets: int = 16) -> None:
+def latest_state_stream(
+    spark: SparkSession, data_dir: str, root: str, buckets: int = 16, source: DataFrame | None = None
+) -> None:
     """Keep ``root/latest``: each sensor's newest reading, upserted as the stream runs.
 
     The newest reading is the greatest (dateHour, publish_time, message_id): a late,
     older reading never replaces it.  Per-sensor state lives in the state store.
     """
-    parsed = msg.parse_messages(table_stream(spark, data_dir, MESSAGES))
+    parsed = msg.parse_messages(source if source is not None else table_stream(spark, data_dir, MESSAGES))
     rows = parsed.where(F.col("reason").isNull() & F.col("sensorID").isNotNull() & F.col("dateHour").isNotNull())
     newest = rows.groupBy("sensorID").agg(
         F.max(
@@ -215,9 +226,9 @@ def sensor_latest_state(spark: SparkSession, data_dir: str, root: str | None = N
     return spark.read.parquet(f"{root}/latest").drop("bucket")
 
 
-def hourly_stats_stream(spark: SparkSession, data_dir: str, root: str) -> None:
+def hourly_stats_stream(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None = None) -> None:
     """Keep ``root/hourly``: per-sensor hourly statistics of loaded messages, late rows included."""
-    parsed = msg.parse_for_warehouse(table_stream(spark, data_dir, MESSAGES))
+    parsed = msg.parse_for_warehouse(source if source is not None else table_stream(spark, data_dir, MESSAGES))
     loaded = msg.warehouse_rows(parsed)
     speed = nan_to_null(F.col("gpsSpeed"))
     groups = loaded.groupBy(F.col("clientid").alias("sensorID"), utc_hour(F.col("dateHour")).alias("hour")).agg(
@@ -243,13 +254,15 @@ def stream_hourly_stats(spark: SparkSession, data_dir: str, root: str | None = N
     return spark.read.parquet(f"{root}/hourly").drop("day")
 
 
-def minute_windows_stream(spark: SparkSession, data_dir: str, root: str, lateness: str = "4 days") -> None:
+def minute_windows_stream(
+    spark: SparkSession, data_dir: str, root: str, lateness: str = "4 days", source: DataFrame | None = None
+) -> None:
     """Keep ``root/minutes``: one-minute event-time windows per sensor, accepting ``lateness``.
 
     The watermark bounds the state: windows older than the newest reading time minus
     ``lateness`` are final and leave the state store.
     """
-    parsed = msg.parse_messages(table_stream(spark, data_dir, MESSAGES))
+    parsed = msg.parse_messages(source if source is not None else table_stream(spark, data_dir, MESSAGES))
     rows = parsed.where(F.col("reason").isNull() & F.col("sensorID").isNotNull() & F.col("dateHour").isNotNull())
     windows = (
         rows.withWatermark("dateHour", lateness)

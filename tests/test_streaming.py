@@ -110,3 +110,28 @@ def test_drain_runs_once_per_copy(spark, landing):
     sr.drain_stream(spark, landing, root)
     assert spark.read.parquet(f"{root}/ingested").count() == once
     assert spark.read.parquet(f"{root}/skipped").where(F.col("path").endswith(".csv")).count() == 0
+
+
+def test_kafka_records_become_envelopes(spark):
+    import datetime as dt
+
+    from fleetlake.streaming.runner import kafka_to_envelope
+
+    # Two made-up records in Kafka's schema: one carries the broker id in a header.
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int, headers array<struct<key:string,value:binary>>"
+    )
+    when = dt.datetime(2026, 3, 5, 14, 40)
+    records = spark.createDataFrame(
+        [
+            (b"s_0", b"{}", "vehicle/sensor_data", 3, 17, when, 0, [("message_id", b"4310000000000000")]),
+            (None, b"[1]", "vehicle/sensor_data", 0, 5, when, 0, []),
+        ],
+        schema,
+    )
+    got = sorted(tuple(r) for r in kafka_to_envelope(records).collect())
+    assert got == [
+        ("4310000000000000", "vehicle/sensor_data", "s_0", when, bytearray(b"{}")),
+        ("vehicle/sensor_data/0/5", "vehicle/sensor_data", None, when, bytearray(b"[1]")),
+    ]
