@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.convert import nan_to_null
-from fleetlake.functions.timeaxis import utc_day, utc_hour
+from fleetlake.functions.timeaxis import event_hour, utc_day, utc_hour
 from fleetlake.operators import messages as msg
 from fleetlake.plans.messages import PARSED_MESSAGES_SQL, PARSED_WAREHOUSE_MESSAGES_SQL
 from fleetlake.schema import CHANNELS, DEFAULT_TOPIC, hourly_warehouse_schema
@@ -280,10 +280,10 @@ def minute_windows_stream(
         "readings",
         "mean_gpsSpeed",
         "max_Oil_Temperature",
-        utc_day(F.col("window.start")).alias("day"),
+        event_hour(F.col("window.start")).alias("event_hour"),
     )
     writer = updated.writeStream.outputMode("update").foreachBatch(
-        _upsert_sink(root, "minutes", ["sensorID", "window_start"], "day")
+        _upsert_sink(root, "minutes", ["sensorID", "window_start"], "event_hour")
     )
     run(writer, f"{root}/_checkpoint")
 
@@ -292,7 +292,7 @@ def minute_window_stream(spark: SparkSession, data_dir: str, root: str | None =
     """One-minute event-time windows per sensor from the parsed stream, late readings counted."""
     root = _paths(spark, "minute_window_stream", root)
     minute_windows_stream(spark, data_dir, root)
-    return spark.read.parquet(f"{root}/minutes").drop("day")
+    return spark.read.parquet(f"{root}/minutes").drop("event_hour")
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------------
