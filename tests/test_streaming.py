@@ -135,3 +135,28 @@ def test_kafka_records_become_envelopes(spark):
         ("4310000000000000", "vehicle/sensor_data", "s_0", when, bytearray(b"{}")),
         ("vehicle/sensor_data/0/5", "vehicle/sensor_data", None, when, bytearray(b"[1]")),
     ]
+
+
+def test_drain_picks_up_a_later_landing_only(spark, odd):
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    listing = pq.read_table(os.path.join(odd, "inbox_files.parquet")).sort_by("modified_at")
+    os.makedirs(os.path.join(folder, "inbox_files.parquet"))
+    os.makedirs(os.path.join(folder, "log_lines.parquet"))
+    shutil.copy(os.path.join(odd, "log_lines.parquet"), os.path.join(folder, "log_lines.parquet", "part-0.parquet"))
+    newest = listing.slice(listing.num_rows - 1)
+    pq.write_table(listing.slice(0, listing.num_rows - 1), os.path.join(folder, "inbox_files.parquet", "part-0.parquet"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sr.drain_stream(spark, folder, root)
+    before = spark.read.parquet(f"{root}/ingested")
+    before_gens = {r[0] for r in before.select("generation").distinct().collect()}
+    count = before.count()
+    pq.write_table(newest, os.path.join(folder, "inbox_files.parquet", "part-1.parquet"))
+    sr.drain_stream(spark, folder, root)
+    after = spark.read.parquet(f"{root}/ingested")
+    new_gen = newest.column("generation")[0].as_py()
+    lines = spark.read.parquet(os.path.join(folder, "log_lines.parquet"))
+    expected_new = lines.where((F.col("generation") == new_gen) & (F.col("line_no") > 1)).count()
+    assert new_gen not in before_gens
+    assert after.count() == count + (expected_new if newest.column("path")[0].as_py().endswith(".csv") else 0)
