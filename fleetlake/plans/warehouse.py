@@ -372,27 +372,33 @@ def quality_checks(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPI
         wh.where(F.col("clientid").isNotNull() & F.col("dateHour").isNotNull())
         .groupBy("clientid", "dateHour")
         .agg(F.count(F.lit(1)).alias("copies"))
-        .agg(F.coalesce(F.sum(F.when(F.col("copies") > 1, F.col("copies"))), F.lit(0)).alias("unique_clientid_dateHour"))
+        .agg(F.coalesce(F.sum(F.when(F.col("copies") > 1, F.col("copies"))), F.lit(0)).alias("failures"))
+        .select(F.lit("unique_clientid_dateHour").alias("test"), "failures")
     )
     known = tables.messages(spark, data_dir).where(F.col("clientid").isNotNull()).select("clientid").distinct()
     orphans = (
         wh.where(F.col("clientid").isNotNull())
         .join(known, "clientid", "left_anti")
-        .agg(F.count(F.lit(1)).alias("relationship_clientid"))
+        .agg(F.count(F.lit(1)).alias("failures"))
+        .select(F.lit("relationship_clientid").alias("test"), "failures")
+    )
+    simple_rows = simple.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("test"), F.col(n).alias("failures"))
+                    for n in ("not_null_dateHour", "not_null_clientid", "accepted_topic", "accepted_gear")
+                ]
+            )
+        )
+    )
+    # Each part is a single aggregate; the union holds six rows.
+    return (
+        simple_rows.unionByName(unique)
+        .unionByName(orphans)
+        .select("test", F.col("failures").cast("long").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
     )
-    wide = simple.crossJoin(unique).crossJoin(orphans)  # three single-row aggregates
-    names = [
-        "not_null_dateHour",
-        "not_null_clientid",
-        "unique_clientid_dateHour",
-        "accepted_topic",
-        "accepted_gear",
-        "relationship_clientid",
-    ]
-    rows = [
-        F.struct(F.lit(n).alias("test"), F.col(n).cast("long").alias("failures")) for n in names
-    ]
-    return wide.select(F.inline(F.array(*rows))).withColumn("passed", F.col("failures") == 0)
 
 
 QUALITY_CHECKS_SQL = """
