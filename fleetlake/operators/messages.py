@@ -4,7 +4,8 @@ A message is an envelope -- ``message_id, topic, clientid, publish_time, payload
 payload should be one UTF-8 JSON object holding a reading.  Each payload is parsed exactly
 once, into Spark's VARIANT type; every field is then looked up by exact, case-sensitive
 key.  Validity follows RFC 8259 as Spark's strict parser applies it: bare ``NaN``, single
-quotes and repeated keys are refused.
+quotes and repeated keys are refused.  Text after one complete JSON value is not checked:
+the parser stops at the end of the first value.
 
 Outcomes, in the order they are tested:
 
@@ -209,14 +210,3 @@ def missing_keys(envelopes: DataFrame, required: Sequence[str] = REQUIRED_KEYS)
     return flags.withColumn("missing", F.when(F.col("_object"), F.concat_ws(",", *lacks))).withColumn(
         "n_missing", F.when(F.col("_object"), count).cast("int")
     )
-
-
-def json_status(envelopes: DataFrame) -> DataFrame:
-    """Add ``status``: ``ok`` for any strict JSON value, else ``bad_utf8`` or ``bad_json``."""
-    decoded = decode(envelopes)
-    status = (
-        F.when(F.col("_text").isNull(), F.lit("bad_utf8"))
-        .when(F.col("_doc").isNull(), F.lit("bad_json"))
-        .otherwise(F.lit("ok"))
-    )
-    return decoded.withColumn("status", status)
