@@ -160,3 +160,26 @@ def test_drain_picks_up_a_later_landing_only(spark, odd):
     expected_new = lines.where((F.col("generation") == new_gen) & (F.col("line_no") > 1)).count()
     assert new_gen not in before_gens
     assert after.count() == count + (expected_new if newest.column("path")[0].as_py().endswith(".csv") else 0)
+
+
+def test_failure_between_two_writes_leaves_no_gap_or_duplicate(spark, landing):
+    from fleetlake.sources.tables import MESSAGES
+    from fleetlake.streaming.runner import run, table_stream
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def both(batch, batch_id):
+        write_batch(batch.select("message_id"), f"{root}/first", batch_id)
+        write_batch(batch.select("message_id", "topic"), f"{root}/second", batch_id)
+
+    def crash_after_first(batch, batch_id):
+        write_batch(batch.select("message_id"), f"{root}/first", batch_id)
+        raise RuntimeError("simulated crash between the two writes")
+
+    stream = table_stream(spark, landing, MESSAGES)
+    with pytest.raises(Exception):
+        run(stream.writeStream.foreachBatch(crash_after_first), f"{root}/_checkpoint")
+    run(table_stream(spark, landing, MESSAGES).writeStream.foreachBatch(both), f"{root}/_checkpoint")
+    total = spark.read.parquet(os.path.join(landing, "sensor_messages.parquet")).count()
+    assert spark.read.parquet(f"{root}/first").count() == total
+    assert spark.read.parquet(f"{root}/second").count() == total
