@@ -6,8 +6,9 @@ Two texts are similar when the Jaccard similarity of their sets of five-word shi
 1. Exact copies (the same words in the same order) are folded into one text each.
 2. Every text gets a MinHash signature.  A forest of prefix tries over it puts texts that
    agree on the first ``depth`` values of a tree into one bucket.
-3. In every bucket, all texts are compared with one of them, which differs from tree to tree.
-   So a group of any size costs one comparison for each text and tree.
+3. In every bucket, all texts are compared with one of them, its centre: the text that meets
+   most others in its buckets, which is the one that the copies of a group were made from if
+   it is there.  So a group of any size costs a few comparisons for each text.
 4. Comparisons are exact, on the whole shingle sets.  Links form groups.  Texts that share a
    bucket but not a group are then compared one by one, so no link between groups is lost.
 5. From the similarities found, the share of links that buckets of this depth can miss is
@@ -33,6 +34,9 @@ TREES = 32
 #: Prefix length of the first search, and the shortest.
 FIRST_DEPTH, LEAST_DEPTH = 6, 3
 TARGET_RECALL = 0.999
+#: Sketches of similar texts differ in 26 of 256 bits on average, and in more than this less often than
+#: once in a hundred million pairs.
+SKETCH_BITS = 58
 #: Ids (8 bytes each) up to which a list of documents is sent to every executor.
 SENT_IDS = 1_000_000
 
@@ -80,20 +84,22 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signed(text: Column | str) -> Column:
-    """A digest of the words (null without any) and the signature (null with fewer than five)."""
+    """A digest of the words (null without any), the number of shingles and the signature (null without any)."""
 
-    @F.arrow_udf("struct<digest: binary, signature: binary>")
+    @F.arrow_udf("struct<digest: binary, size: int, signature: binary>")
     def sign(texts: pa.Array) -> pa.Array:
         hashes = kept("words", "", WordHashes)
-        digests, signatures = [], []
+        digests, sizes, signatures = [], [], []
         for run in slices(texts):
             for each in run:
                 words = hashes.of(each)
                 shingles = shingle_set(words)
                 digests.append(xxhash.xxh128_digest(words.tobytes()) if len(words) else None)
+                sizes.append(len(shingles))
                 signatures.append(_signature(shingles).tobytes() if len(shingles) else None)
         return pa.StructArray.from_arrays(
-            [pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())], ["digest", "signature"]
+            [pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.array(signatures, pa.binary())],
+            ["digest", "size", "signature"],
         )
 
     return sign(text)
@@ -127,21 +133,42 @@ def _bucket_keys(signature: Column | str, depth: int) -> Column:
     return keys(signature)
 
 
+def _sketch(signature: Column | str) -> Column:
+    """Two bits of every signature value, in four longs."""
+
+    @F.arrow_udf("struct<s0: bigint, s1: bigint, s2: bigint, s3: bigint>")
+    def bits(signatures: pa.Array) -> pa.Array:
+        values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, HASHES)
+        packed = np.packbits(np.concatenate([values & 1, values >> 1 & 1], axis=1).astype(np.uint8), axis=1).view(np.int64)
+        return pa.StructArray.from_arrays([pa.array(c) for c in packed.T.copy()], ["s0", "s1", "s2", "s3"])
+
+    return bits(signature)
+
+
 def checked_broadcast(ids: DataFrame) -> DataFrame:
     """Send a written list of ids to every executor if it is short; otherwise let the join shuffle."""
     return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
 
 
-def _similarities(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Exact similarity of the texts of each pair ``a, b`` of ids, for those that are similar."""
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
+def _shingle_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and its shingle set ``s`` for a list of ids."""
+    ids = materialize(ids.distinct(), "compared-ids")
     texts = docs.select("doc_id", "text").join(checked_broadcast(ids), "doc_id", "left_semi")
-    sets = materialize(texts.select("doc_id", _shingles("text").alias("s")).dropDuplicates(["doc_id"]), "shingles")
+    return materialize(texts.select("doc_id", _shingles("text").alias("s")).dropDuplicates(["doc_id"]), "shingles")
+
+
+def _similarity(a: str, b: str) -> Column:
+    """Jaccard similarity of two sets."""
+    common = F.size(F.array_intersect(a, b))
+    return common / (F.size(a) + F.size(b) - common)
+
+
+def _similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of ids whose texts are similar, with their exact ``similarity``."""
+    sets = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
     first = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("s").alias("sa")), "a")
     both = first.join(sets.select(F.col("doc_id").alias("b"), F.col("s").alias("sb")), "b")
-    common = F.size(F.array_intersect("sa", "sb"))
-    similarity = both.select("a", "b", (common / (F.size("sa") + F.size("sb") - common)).alias("similarity"))
-    return similarity.where(F.col("similarity") >= SIMILAR)
+    return both.select("a", "b", _similarity("sa", "sb").alias("similarity")).where(F.col("similarity") >= SIMILAR)
 
 
 def _recall(links: DataFrame, depth: int) -> float:
@@ -160,12 +187,14 @@ def _new_links(texts: DataFrame, docs: DataFrame, links: DataFrame | None, depth
     entries = texts.where("signature is not null").select(
         "doc_id", F.explode(_bucket_keys("signature", depth)).alias("key")
     )
-    mark = F.struct(F.xxhash64("doc_id", "key"), "doc_id")
-    shared = entries.groupBy("key").agg(F.count("*").alias("n"), F.min(mark)["doc_id"].alias("centre")).where("n > 1")
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = materialize(entries.join(shared, "key"), "buckets")
+    met = entries.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    centres = entries.join(met, "doc_id").groupBy("key").agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("centre"))
+    entries = materialize(entries.join(centres, "key"), "centred-buckets")
     pairs = entries.where("doc_id != centre").select(*_ordered(F.col("doc_id"), F.col("centre"))).distinct()
     pairs = materialize(pairs if links is None else pairs.join(links, ["a", "b"], "left_anti"), "pairs")
-    found = materialize(_similarities(pairs, docs), "similar")
+    found = materialize(_similar_pairs(pairs, docs), "similar")
     every = found if links is None else links.union(found)
 
     groups = connected_components(every)
@@ -176,15 +205,22 @@ def _new_links(texts: DataFrame, docs: DataFrame, links: DataFrame | None, depth
     )
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     placed = materialize(placed.join(split.select("key"), "key"), "open-buckets")
-    other = placed.select("key", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-    rest = (
-        placed.join(other, "key")
-        .where("doc_id < other and component != other_component")
-        .select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+    sets = _shingle_sets(placed.select("doc_id"), docs)
+    sketches = texts.where("signature is not null").select("doc_id", "size", _sketch("signature").alias("k"))
+    placed = placed.join(sketches.select("doc_id", "size", "k.*"), "doc_id").join(sets, "doc_id")
+    one, other = placed.alias("x"), placed.alias("y")
+    apart = sum(F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(4))
+    # Texts around one common passage meet often and are rarely similar.  All tests are part of the
+    # join, the cheap ones first, so that only links leave it.
+    rest = one.join(
+        other,
+        F.expr("x.key = y.key and x.doc_id < y.doc_id and x.component != y.component")
+        & F.expr(f"least(x.size, y.size) >= {SIMILAR} * greatest(x.size, y.size)")
+        & (apart <= SKETCH_BITS)
+        & (_similarity("x.s", "y.s") >= SIMILAR),
     )
-    return found.union(materialize(_similarities(materialize(rest, "pairs"), docs), "similar"))
+    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), _similarity("x.s", "y.s").alias("similarity"))
+    return found.union(rest.distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -203,7 +239,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = materialize(
         signed.where("digest is not null and doc_id is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")),
+        .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("signature").alias("signature")),
         "texts",
     )
     depth, links = FIRST_DEPTH, None
