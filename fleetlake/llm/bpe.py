@@ -15,7 +15,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Callable
-from itertools import chain, filterfalse, islice
+from itertools import chain, filterfalse
 
 import numpy as np
 import regex
@@ -26,13 +26,13 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: Stands for the end of a word in the byte form of tokens; UTF-8 never holds this byte.
 WORD_END = b"\xff"
 NEVER = np.iinfo(np.int64).max
-#: Encoded units a worker remembers before it starts afresh (about 150 bytes each).
+#: Encoded units a worker keeps (about 150 bytes each).
 REMEMBERED_UNITS = 500_000
 
 _SPACE_BEFORE_SPACE = re.compile(r" \s")
 _UNITS = re.compile(r"\s*\S+|\s+")
 #: Separators that Python takes for white space and the tokenizer patterns do not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -106,7 +106,7 @@ class ByteLevelMerger:
         ranked += [self.token_bytes[t] for t in whole.tolist()]
         self._rank_ids = np.array([self.ids.get(t, -1) for t in ranked], np.int64)
         ranks = {t: i for i, t in enumerate(ranked)}
-        self._merged = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+        self._merged = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self.size + right
@@ -189,23 +189,27 @@ class ByteLevelMerger:
             found[i] = tokens
         return found
 
-    def _cut(self, unit: str) -> list[bytes]:
-        if self._normalizes:
-            unit = unicodedata.normalize("NFC", unit).replace("\u03a3", "\u03c3").lower()
-        return [w.encode() + self.word_end for w in self._words.findall(unit)]
-
     def encode_units(self, units: list[str], encode: Callable[[list[bytes]], list[bytes]]) -> list[bytes]:
         """Token ids of text units (see :meth:`units`), with each distinct word encoded once by ``encode``."""
-        special, words, sizes = self.special, [], []
-        for unit in units:
-            cut = [unit] if unit in special else self._cut(unit)
-            words += cut
-            sizes.append(len(cut))
-        distinct = list({w for w in words if isinstance(w, bytes)})
-        known: dict[str | bytes, bytes] = dict(zip(distinct, encode(distinct), strict=True))
-        known |= {s: i.to_bytes(4, "little") for s, i in special.items()}
-        each = map(known.__getitem__, words)
-        return [next(each) if n == 1 else b"".join(islice(each, n)) for n in sizes]
+        cut, special = self._words.findall, self.special
+        if self._normalizes:
+            cuts = [cut(self._normal(u)) for u in units]
+        else:
+            cuts = [cut(u) for u in units]
+        words = list(set(chain.from_iterable(cuts)))
+        end = self.word_end
+        known = dict(zip(words, encode([w.encode() + end for w in words]), strict=True))
+        found = [known[c[0]] if len(c) == 1 else b"".join(map(known.__getitem__, c)) for c in cuts]
+        if not special.keys().isdisjoint(units):
+            found = [special[u].to_bytes(4, "little") if u in special else f for u, f in zip(units, found, strict=True)]
+        return found
+
+    @staticmethod
+    def _normal(unit: str) -> str:
+        """Composed and lower-cased letter by letter, so a final sigma is like any other."""
+        if unit.isascii():
+            return unit.lower()
+        return unicodedata.normalize("NFC", unit).replace("\u03a3", "\u03c3").lower()
 
     def units(self, text: str) -> list[str]:
         """Cut ``text`` where no word of the model can span: before white space.
@@ -225,7 +229,7 @@ class ByteLevelMerger:
     def _plain_units(self, text: str) -> list[str]:
         if not text:
             return []
-        if _SEPARATORS.search(text):
+        if any(map(text.__contains__, _SEPARATORS)):
             return [text]
         if not self.keeps_space:
             return text.split()
@@ -236,14 +240,23 @@ class ByteLevelMerger:
 
 
 class UnitMemory(dict):
-    """Token ids of text units, remembered across texts up to a number of units."""
+    """Token ids of text units, remembered across texts.
+
+    The first ``REMEMBERED_UNITS`` stay, among them the frequent ones; later ones last for a call.
+    """
 
     def __init__(self, merger: ByteLevelMerger, speculate: bool = False):
         self.merger, self.encode = merger, merger.encode_words if speculate else merger.merge
+        self.passing: dict[str, bytes] = {}
+
+    def __missing__(self, unit: str) -> bytes:
+        return self.passing[unit]
 
     def learn(self, texts: list[list[str]]) -> None:
         """Encode the units of ``texts`` that are not known yet, all at once."""
-        if len(self) > REMEMBERED_UNITS:
-            self.clear()
         fresh = list(set(filterfalse(self.__contains__, chain.from_iterable(texts))))
-        self.update(zip(fresh, self.merger.encode_units(fresh, self.encode), strict=True))
+        found = zip(fresh, self.merger.encode_units(fresh, self.encode), strict=True)
+        if len(self) < REMEMBERED_UNITS:
+            self.update(found)
+        else:
+            self.passing = dict(found)
