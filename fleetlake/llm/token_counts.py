@@ -23,8 +23,8 @@ from fleetlake.llm.worker import kept, slices
 from fleetlake.session import materialize
 
 #: Most frequent pre-tokens whose counts every task holds, and documents they are looked up in.
-COMMON_UNITS = 200_000
-COMMON_SAMPLE = 5_000
+COMMON_UNITS = 300_000
+COMMON_SAMPLE = 15_000
 
 
 def _piece_counts(units: list[str], merger: ByteLevelMerger) -> list[int]:

@@ -69,7 +69,7 @@ def add_slices(columns: list[list[np.ndarray]]) -> list[np.ndarray]:
                 columns.append([])
             columns[at + 1].append((a & b) | (odd & c))
             rows = np.concatenate([odd ^ c, rows[3 * n :]])
-        total.append(rows[0])
+        total.append(rows[0] if len(rows) else np.zeros(1, np.uint64))
         at += 1
     return total
 
