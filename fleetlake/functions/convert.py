@@ -11,21 +11,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number, optionally signed, as written in device log cells.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # A number as JSON writes it, or as a numeric string inside JSON (exponent allowed).
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Date and time with T or a space, seconds, optional fraction; no zone.
-NAIVE_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+NAIVE_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 # The same, optionally followed by Z or a +hh:mm / -hh:mm offset.
 ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 _MAX_EXACT_LONG = 9.0e18
 
 
@@ -46,6 +46,22 @@ def whole_to_long(value: Column) -> Column:
     )
 
 
+def text_to_long(text: Column) -> Column:
+    """Number text to bigint when it is whole and in range; null when fractional or no number.
+
+    Digits are read as they stand, so large values stay exact and no fraction is too small
+    to count.  Only text with an exponent, or without digits before the point, goes through
+    a double.
+    """
+    whole = F.regexp_replace(text, r"\.0*\z", "")
+    plain_fraction = text.rlike(r"^[+-]?[0-9]+\.[0-9]*\z")
+    return (
+        F.when(whole.rlike(r"^[+-]?[0-9]+\z"), whole.try_cast("long"))
+        .when(plain_fraction, F.lit(None).cast("long"))
+        .otherwise(whole_to_long(number_to_double(text)))
+    )
+
+
 def naive_text_to_utc(text: Column, tz: str = "UTC") -> Column:
     """``yyyy-MM-dd[T ]HH:mm:ss[.f]`` read as wall-clock time at ``tz``, as an instant.
 

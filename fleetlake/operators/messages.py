@@ -3,9 +3,8 @@
 A message is an envelope -- ``message_id, topic, clientid, publish_time, payload`` -- whose
 payload should be one UTF-8 JSON object holding a reading.  Each payload is parsed exactly
 once, into Spark's VARIANT type; every field is then looked up by exact, case-sensitive
-key.  Validity follows RFC 8259 as Spark's strict parser applies it: bare ``NaN``, single
-quotes and repeated keys are refused.  Text after one complete JSON value is not checked:
-the parser stops at the end of the first value.
+key.  Validity follows RFC 8259: bare ``NaN``, single quotes, repeated keys and text after the
+value are refused.
 
 Outcomes, in the order they are tested:
 
@@ -18,12 +17,13 @@ Outcomes, in the order they are tested:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.convert import iso_text_to_utc, number_to_double, whole_to_long
+from fleetlake.functions.convert import iso_text_to_utc, number_to_double, text_to_long
 from fleetlake.functions.timeaxis import event_hour, floor_to
 from fleetlake.operators.spread import spread
 from fleetlake.schema import CHANNEL_ALIASES, CHANNELS, INTEGER_CHANNELS, REQUIRED_KEYS
@@ -52,9 +52,18 @@ def decode(envelopes: DataFrame) -> DataFrame:
     Parsing is the expensive step, so input that scans as too few partitions is spread
     over the cluster first (see :func:`fleetlake.operators.spread.spread`).
     """
+    # The parser stops after the first complete value.  Set inside an object in front of a key that
+    # no sender can know, the text is one value exactly when the object has these two keys.
+    end = uuid.uuid4().hex
+    framed = F.concat(F.lit('{"v":'), F.col("_text"), F.lit(f',"{end}":0}}'))
+    parsed = F.col("_framed")
+    keys = F.map_keys(F.try_variant_get(parsed, "$", "map<string,variant>"))
+    one_value = (F.size(keys) == 2) & has_key(parsed, end)
     return (
         spread(envelopes).withColumn("_text", payload_text(F.col("payload")))
-        .withColumn("_doc", F.try_parse_json("_text"))
+        .withColumn("_framed", F.try_parse_json(framed))
+        .withColumn("_doc", F.when(one_value, F.variant_get(parsed, "$.v", "variant")))
+        .drop("_framed")
         .withColumn("_object", F.col("_doc").isNotNull() & F.col("_text").rlike(_OBJECT_START))
     )
 
@@ -115,8 +124,7 @@ def parse_messages(
             return iso_text_to_utc(text)
         if k == "sensorID":
             return text
-        as_double = number_to_double(text)
-        return whole_to_long(as_double) if k in integer_channels else as_double
+        return text_to_long(text) if k in integer_channels else number_to_double(text)
 
     converted = staged.select(
         *envelopes.columns,

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.convert import whole_to_long
+from fleetlake.functions.convert import naive_text_to_utc, whole_to_long
 from fleetlake.functions.timeaxis import event_hour, utc_hour
 from fleetlake.plans.storage import HOUR_RANGE_COLUMNS, read_hours, write_hour_partitions
 from fleetlake.schema import (
@@ -33,6 +33,21 @@ def archive_recovery(
     return spark.read.parquet(path)
 
 
+def archive_flush_lag(spark: SparkSession, data_dir: str, source_tz: str = ARCHIVE_TZ) -> DataFrame:
+    """How long each archived reading waited for the first flush of its batch file, in seconds.
+
+    A crash before that flush would have lost the reading.  Files without a recorded flush
+    have a null lag.
+    """
+    flushes = tables.read_table(spark, data_dir, "archive_flushes")
+    first = flushes.groupBy("batch_file").agg(F.min("flushed_at").alias("flushed_at"))
+    rows = tables.archive(spark, data_dir).select(
+        "batch_file", "sensorID", naive_text_to_utc(F.col("dateHour"), source_tz).alias("dateHour")
+    )
+    lag = (F.unix_micros("flushed_at") - F.unix_micros("dateHour")) / 1e6
+    return rows.join(first, "batch_file", "left").select("batch_file", "sensorID", "dateHour", "flushed_at", lag.alias("lag_s"))
+
+
 def _archive_sql(select: str) -> str:
     num = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
     chans = ", ".join(

@@ -7,7 +7,9 @@ locations so that restarts resume instead of starting over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.convert import nan_to_null
@@ -16,6 +18,7 @@ from fleetlake.operators import messages as msg
 from fleetlake.plans.messages import PARSED_MESSAGES_SQL, PARSED_WAREHOUSE_MESSAGES_SQL
 from fleetlake.schema import CHANNELS, DEFAULT_TOPIC, hourly_warehouse_schema
 from fleetlake.session import work_dir
+from fleetlake.sinks.lake import read_partitions
 from fleetlake.sources.tables import MESSAGES
 from fleetlake.streaming.runner import BATCH, for_each_batch, run, table_stream, upsert_partitions, write_batch
 
@@ -140,44 +143,84 @@ def stream_relay(
 # --- dedupe ------------------------------------------------------------------------------
 
 
-def dedupe_stream(
-    spark: SparkSession, data_dir: str, root: str, horizon: str = "1 hour", source: DataFrame | None = None
-) -> None:
+def dedupe_stream(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None = None) -> None:
     """Keep one row per message id in ``root/messages``, dropping redelivered copies.
 
-    Copies of a message share its id and publish time, so the stream is aggregated on
-    (message_id, publish_time): the aggregate's map-side partial step collapses copies
-    inside every task, so even a message redelivered millions of times sends one row
-    per task through the shuffle.  The watermark evicts an id's state once publish time
-    has moved ``horizon`` past it.  Updated ids are upserted into a table keyed by id
-    and partitioned by publish hour, so an id seen again in a later batch rewrites its
-    own identical row instead of adding one.
+    Every batch is collapsed by id, with a partial step in each task, and only ids that are
+    not stored yet are appended.  Copies of a message share its publish time, so they are
+    looked for in the publish hours of the batch alone.  There is no streaming state and no
+    watermark: a message is kept however late it comes.  A batch overwrites its own rows and
+    ignores them when it looks for copies, so a replay adds nothing.
     """
-    stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
-    firsts = (
-        stream.withWatermark("publish_time", horizon)
-        .groupBy("message_id", "publish_time")
-        .agg(F.min(F.struct("topic", "clientid", "payload")).alias("m"))
-        .select(
-            "message_id",
-            "m.topic",
-            "m.clientid",
-            "publish_time",
-            "m.payload",
-            F.date_format("publish_time", "yyyy-MM-dd-HH").alias("publish_hour"),
+    table = f"{root}/messages"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        firsts = (
+            batch.groupBy("message_id", "publish_time")
+            .agg(F.min(F.struct("topic", "clientid", "payload")).alias("m"))
+            .select("message_id", "m.topic", "m.clientid", "publish_time", "m.payload")
+            .withColumn("publish_hour", F.date_format("publish_time", "yyyy-MM-dd-HH"))
         )
-    )
-    writer = firsts.writeStream.outputMode("update").foreachBatch(
-        _upsert_sink(root, "messages", ["message_id"], "publish_hour")
-    )
-    run(writer, f"{root}/_checkpoint")
+        hours = [r[0] for r in firsts.select("publish_hour").distinct().collect()]
+        schema = firsts.withColumn(BATCH, F.lit(batch_id).cast("long")).schema
+        stored = read_partitions(spark, table, "publish_hour", hours, schema)
+        if stored is not None:
+            others = stored.where(F.col(BATCH) != batch_id).select("message_id")
+            firsts = firsts.join(others, "message_id", "left_anti").select(firsts.columns)
+        write_batch(firsts, table, batch_id, partition_by=["publish_hour"])
+
+    stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
+    run(stream.writeStream.foreachBatch(for_each_batch(sink)), f"{root}/_checkpoint")
 
 
-def stream_dedupe_messages(spark: SparkSession, data_dir: str, horizon: str = "1 hour", root: str | None = None) -> DataFrame:
+def stream_dedupe_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The message stream without redelivered copies, first arrival of each id kept."""
     root = _paths(spark, "stream_dedupe", root)
-    dedupe_stream(spark, data_dir, root, horizon)
-    return spark.read.parquet(f"{root}/messages").drop("publish_hour")
+    dedupe_stream(spark, data_dir, root)
+    return spark.read.parquet(f"{root}/messages").drop("publish_hour", BATCH)
+
+
+# --- subscriptions -----------------------------------------------------------------------
+
+
+def matches_filter(topic: Column, topic_filter: str) -> Column:
+    """Whether ``topic`` matches an MQTT topic filter; never for a null topic.
+
+    ``+`` stands for one level and a last ``#`` for any number of them.  Topics that start
+    with ``$`` do not match a filter that starts with either.
+    """
+    wanted = topic_filter.split("/")
+    if any(("+" in w or "#" in w) and w != "+" and not (w == "#" and i == len(wanted) - 1) for i, w in enumerate(wanted)):
+        raise ValueError(f"+ and # must be whole levels, and # the last one: {topic_filter!r}")
+    levels = F.split(topic, "/")
+    fixed = wanted[:-1] if wanted[-1] == "#" else wanted
+    found = F.size(levels) >= len(fixed) if wanted[-1] == "#" else F.size(levels) == len(fixed)
+    for i, level in enumerate(fixed):
+        if level != "+":
+            found = found & (F.get(levels, F.lit(i)) == level)
+    if wanted[0] in ("+", "#"):
+        found = found & ~topic.startswith("$")
+    return F.coalesce(found & topic.isNotNull(), F.lit(False))
+
+
+def topic_subscriptions(
+    spark: SparkSession,
+    data_dir: str,
+    filters: Sequence[str] = ("vehicle/+", "+/sensor_data/#"),
+    root: str | None = None,
+) -> DataFrame:
+    """Deliver every message whose topic matches a filter, unchanged and once, with the filters it matches."""
+    root = _paths(spark, "topic_subscriptions", root)
+    ordered = sorted(set(filters), key=str.encode)
+    hits = F.array(*[F.when(matches_filter(F.col("topic"), f), F.lit(f)) for f in ordered])
+    matched = table_stream(spark, data_dir, MESSAGES).select(
+        "message_id", "topic", "payload", F.filter(hits, lambda f: f.isNotNull()).alias("filters")
+    )
+    writer = matched.where(F.size("filters") > 0).writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(batch, f"{root}/delivered", batch_id)
+    )
+    run(writer, f"{root}/_checkpoint")
+    return _read_table(spark, f"{root}/delivered")
 
 
 # --- state tables ------------------------------------------------------------------------
