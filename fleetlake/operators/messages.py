@@ -52,17 +52,15 @@ def decode(envelopes: DataFrame) -> DataFrame:
     Parsing is the expensive step, so input that scans as too few partitions is spread
     over the cluster first (see :func:`fleetlake.operators.spread.spread`).
     """
-    # The parser stops after the first complete value.  Set inside an object in front of a key that
-    # no sender can know, the text is one value exactly when the object has these two keys.
+    # The parser stops after the first complete value.  Set in an array in front of a text that no
+    # sender can know, the payload is one value exactly when that text is the second element.
     end = uuid.uuid4().hex
-    framed = F.concat(F.lit('{"v":'), F.col("_text"), F.lit(f',"{end}":0}}'))
-    parsed = F.col("_framed")
-    keys = F.map_keys(F.try_variant_get(parsed, "$", "map<string,variant>"))
-    one_value = (F.size(keys) == 2) & has_key(parsed, end)
+    framed = F.concat(F.lit("["), F.col("_text"), F.lit(f',"{end}"]'))
+    one_value = F.try_variant_get("_framed", "$[1]", "string") == end
     return (
         spread(envelopes).withColumn("_text", payload_text(F.col("payload")))
         .withColumn("_framed", F.try_parse_json(framed))
-        .withColumn("_doc", F.when(one_value, F.variant_get(parsed, "$.v", "variant")))
+        .withColumn("_doc", F.when(one_value, F.variant_get("_framed", "$[0]", "variant")))
         .drop("_framed")
         .withColumn("_object", F.col("_doc").isNotNull() & F.col("_text").rlike(_OBJECT_START))
     )

@@ -148,7 +148,7 @@ def dedupe_stream(spark: SparkSession, data_dir: str, root: str, source: DataFra
 
     Every batch is collapsed by id, with a partial step in each task, and only ids that are
     not stored yet are appended.  Copies of a message share its publish time, so they are
-    looked for in the publish hours of the batch alone.  There is no streaming state and no
+    looked for in the publish days of the batch alone.  There is no streaming state and no
     watermark: a message is kept however late it comes.  A batch overwrites its own rows and
     ignores them when it looks for copies, so a replay adds nothing.
     """
@@ -159,15 +159,17 @@ def dedupe_stream(spark: SparkSession, data_dir: str, root: str, source: DataFra
             batch.groupBy("message_id", "publish_time")
             .agg(F.min(F.struct("topic", "clientid", "payload")).alias("m"))
             .select("message_id", "m.topic", "m.clientid", "publish_time", "m.payload")
-            .withColumn("publish_hour", F.date_format("publish_time", "yyyy-MM-dd-HH"))
+            .withColumn("publish_day", F.date_format("publish_time", "yyyy-MM-dd"))
         )
-        hours = [r[0] for r in firsts.select("publish_hour").distinct().collect()]
+        days = [r[0] for r in firsts.select("publish_day").distinct().collect()]
         schema = firsts.withColumn(BATCH, F.lit(batch_id).cast("long")).schema
-        stored = read_partitions(spark, table, "publish_hour", hours, schema)
+        stored = read_partitions(spark, table, "publish_day", days, schema)
         if stored is not None:
             others = stored.where(F.col(BATCH) != batch_id).select("message_id")
             firsts = firsts.join(others, "message_id", "left_anti").select(firsts.columns)
-        write_batch(firsts, table, batch_id, partition_by=["publish_hour"])
+        # Few files for each day, and several tasks for a busy one.
+        clustered = firsts.repartitionByRange("publish_day", "message_id")
+        write_batch(clustered, table, batch_id, partition_by=["publish_day"])
 
     stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
     run(stream.writeStream.foreachBatch(for_each_batch(sink)), f"{root}/_checkpoint")
@@ -177,7 +179,7 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str, root: str | None
     """The message stream without redelivered copies, first arrival of each id kept."""
     root = _paths(spark, "stream_dedupe", root)
     dedupe_stream(spark, data_dir, root)
-    return spark.read.parquet(f"{root}/messages").drop("publish_hour", BATCH)
+    return spark.read.parquet(f"{root}/messages").drop("publish_day", BATCH)
 
 
 # --- subscriptions -----------------------------------------------------------------------
