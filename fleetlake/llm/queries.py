@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import language, toxicity
+from fleetlake.llm import language, quality_classifier, toxicity
 from fleetlake.llm.near_duplicates import near_duplicates
 from fleetlake.llm.packing import pack_documents
 from fleetlake.llm.quality_rules import apply_quality_rules
@@ -24,8 +24,9 @@ from fleetlake.llm.worker import id_bucket
 from fleetlake.sources.tables import read_table
 
 #: Labelled documents that a classifier is fitted on, for each label, and their longest text.
-TOXICITY_SAMPLE = 4_000
+TOXICITY_SAMPLE = 2_000
 LANGUAGE_SAMPLE = 1_000
+QUALITY_SAMPLE = 2_000
 LONGEST_SAMPLE = 20_000
 TOKEN_LIMIT = 1024
 SEQUENCE_TOKENS = 4096
@@ -101,6 +102,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs, read_table(spark, data_dir, "labels"), F.col("lang"))
 
 
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of every document; a fifth of the ids is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = id_bucket(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").dropDuplicates(["doc_id"])
+    texts = docs.where(~held_out).select("doc_id", "text")
+    model = quality_classifier.fit(sample_texts(texts, labels, "quality", QUALITY_SAMPLE, LONGEST_SAMPLE))
+    graded = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality("text", model).alias("q"))
+    return graded.select("doc_id", "held_out", "q.*")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as digests."""
     docs = read_table(spark, data_dir, "documents")
