@@ -63,6 +63,17 @@ class WordWeights(dict):
         return weight
 
 
+class WordForms(dict):
+    """Those features of each word that are among the given ones."""
+
+    def __init__(self, features: dict[str, str]):
+        self.features = features
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        found = self[word] = tuple(self.features[f] for f in _features(word) if f in self.features)
+        return found
+
+
 def fit(
     examples: list[tuple[str, int]], max_features: int = 5_000, clearest: float = 3.0, steps: int = 200
 ) -> ToxicityModel:
@@ -75,32 +86,30 @@ def fit(
     toxic = sum(y for _, y in examples)
     if not 0 < toxic < len(examples):
         return ToxicityModel({}, 40.0 if toxic else -40.0)
-    seen = Counter(), Counter()
-    forms: dict[str, list[str]] = {}
-    documents = []
-    for text, label in examples:
-        sentences = [set(s.split()) for s in _BETWEEN_SENTENCES.split(text) if s.strip()]
-        words = {w for s in sentences for w in s}
-        forms.update((w, _features(w)) for w in words if w not in forms)
-        seen[label].update({f for w in words for f in forms[w]})
-        documents.append(sentences)
     clean = len(examples) - toxic
+    often: Counter[str] = Counter()
+    for text, label in examples:
+        if label:
+            often.update({f for w in set(text.split()) for f in _features(w)})
+    # Only features of several toxic documents are looked at again, which bounds what is kept.
+    forms = WordForms({f: f for f, n in often.items() if n > 2})
+    otherwise: Counter[str] = Counter()
+    for text, label in examples:
+        if not label:
+            otherwise.update({f for w in set(text.split()) for f in forms[w]})
     odds = {
-        f: (math.log((n + 0.5) / (toxic + 1)) - math.log((seen[0][f] + 0.5) / (clean + 1)))
-        / math.sqrt(1 / (n + 0.5) + 1 / (seen[0][f] + 0.5))
-        for f, n in seen[1].items()
-        if n > 2
+        f: (math.log((often[f] + 0.5) / (toxic + 1)) - math.log((otherwise[f] + 0.5) / (clean + 1)))
+        / math.sqrt(1 / (often[f] + 0.5) + 1 / (otherwise[f] + 0.5))
+        for f in forms.features
     }
     chosen = sorted((f for f, z in odds.items() if z > clearest), key=lambda f: (-odds[f], f))[:max_features]
     index = {f: i for i, f in enumerate(chosen)}
-    known = {w: [index[f] for f in fs if f in index] for w, fs in forms.items()}
 
     # Sentences with known features, as (sentence, feature) pairs; the others of a document are counted.
     rows, columns, owners, others = [], [], [], np.zeros(len(examples))
-    for d, sentences in enumerate(documents):
-        for words in sentences:
-            found = [i for w in words for i in known[w]]
-            if found:
+    for d, (text, _) in enumerate(examples):
+        for sentence in filter(str.strip, _BETWEEN_SENTENCES.split(text)):
+            if found := [index[f] for w in set(sentence.split()) for f in forms[w] if f in index]:
                 rows += [len(owners)] * len(found)
                 columns += found
                 owners.append(d)
