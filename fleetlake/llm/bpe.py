@@ -15,9 +15,11 @@ import json
 import re
 import unicodedata
 from collections.abc import Callable
-from itertools import chain, filterfalse
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 
@@ -107,6 +109,10 @@ class ByteLevelMerger:
         self._rank_ids = np.array([self.ids.get(t, -1) for t in ranked], np.int64)
         ranks = {t: i for i, t in enumerate(ranked)}
         self._merged = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
+        if suffix:
+            # Words hold no newline, so one can stand for their end in running text.
+            ended = {t[:-1] + b"\n" if len(t) > 1 and t.endswith(WORD_END) else t: i for t, i in ranks.items()}
+            self._lines = tiktoken.Encoding("lines", pat_str=r"\S+\n| ", mergeable_ranks=ended, special_tokens={})
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self.size + right
@@ -189,6 +195,34 @@ class ByteLevelMerger:
             found[i] = tokens
         return found
 
+    def encode_texts(self, texts: pa.Array) -> list[bytes]:
+        """Token ids of whole texts, for models whose words have an end mark.
+
+        Texts are cut at spaces.  Each distinct unit is merged once, all of them in one call.
+        """
+        for token in self.special:
+            texts = pc.replace_substring(texts, token, f" {token} ")
+        cut = pc.split_pattern(texts, " ")
+        coded = cut.flatten().dictionary_encode()
+        units = coded.dictionary
+        # A newline after every word; a space after every unit.
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(units)], units), " ")[0].as_py() + " "
+        lines = self._words.sub(r"\g<0>\n", self._normal(joined))
+        ranks = self._lines.encode_to_numpy(lines, disallowed_special=())
+        ends = np.flatnonzero(ranks == ord(" "))
+        tokens, sizes = self._rank_ids[np.delete(ranks, ends)], np.diff(ends, prepend=-1) - 1
+        starts = np.cumsum(sizes) - sizes
+        for token, own in self.special.items():
+            if (at := units.index(token).as_py()) >= 0:
+                starts[at], sizes[at] = len(tokens), 1
+                tokens = np.append(tokens, own)
+
+        place = coded.indices.to_numpy()
+        counts = sizes[place]
+        before = np.append(0, np.cumsum(counts))
+        ids = tokens[np.arange(before[-1]) + np.repeat(starts[place] - before[:-1], counts)]
+        return _pieces(ids, np.diff(before[cut.offsets.to_numpy()]))
+
     def encode_units(self, units: list[str], encode: Callable[[list[bytes]], list[bytes]]) -> list[bytes]:
         """Token ids of text units (see :meth:`units`), with each distinct word encoded once by ``encode``."""
         cut, special = self._words.findall, self.special
@@ -246,17 +280,18 @@ class UnitMemory(dict):
     """
 
     def __init__(self, merger: ByteLevelMerger, speculate: bool = False):
-        self.merger, self.encode = merger, merger.encode_words if speculate else merger.merge
-        self.passing: dict[str, bytes] = {}
-
-    def __missing__(self, unit: str) -> bytes:
-        return self.passing[unit]
-
-    def learn(self, texts: list[list[str]]) -> None:
-        """Encode the units of ``texts`` that are not known yet, all at once."""
-        fresh = list(set(filterfalse(self.__contains__, chain.from_iterable(texts))))
-        found = zip(fresh, self.merger.encode_units(fresh, self.encode), strict=True)
+        self.merger, self.merge = merger, merger.encode_words if speculate else merger.merge
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text; units not known yet are encoded all at once."""
+        cut = [self.merger.units(t) for t in texts]
+        units = list(chain.from_iterable(cut))
+        found = list(map(self.get, units))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        fresh = list({units[i] for i in missing})
+        new = dict(zip(fresh, self.merger.encode_units(fresh, self.merge), strict=True))
+        for i in missing:
+            found[i] = new[units[i]]
         if len(self) < REMEMBERED_UNITS:
-            self.update(found)
-        else:
-            self.passing = dict(found)
+            self.update(new)
+        return [b"".join(found[a:b]) for a, b in pairwise(accumulate(map(len, cut), initial=0))]

@@ -19,31 +19,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.bpe import ByteLevelMerger, UnitMemory
-from fleetlake.llm.worker import kept, slices
+from fleetlake.llm.bpe import ByteLevelMerger
+from fleetlake.llm.worker import array_slices, kept
 from fleetlake.session import materialize
 
 #: Pieces of one length that are ranked together in a task.
 RANKED_TOGETHER = 100_000
+#: Bytes of text tokenised at once; words that repeat among them are merged once.
+TOKENISED_TOGETHER = 12_000_000
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise ``docs`` and cut documents longer than ``capacity``: one row for each piece.
 
     Returns ``doc_id, piece, start, length, ids_crc32``.  Every document ends with ``end_id``,
-    so an empty or null text is one piece of length 1.
+    so an empty or null text is one piece of length 1.  ``definition`` is the content of a
+    ``tokenizers`` file whose words carry an end mark.
     """
     end = end_id.to_bytes(4, "little")
 
     @F.arrow_udf("array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
-        memory = kept("pack", definition, lambda: UnitMemory(ByteLevelMerger(definition)))
+        merger = kept("pack", definition, lambda: ByteLevelMerger(definition))
         ends, rows = [0], []
-        for run in slices(texts):
-            units = [memory.merger.units(t) for t in run]
-            memory.learn(units)
-            for each in units:
-                ids = b"".join(map(memory.__getitem__, each)) + end
+        for run in array_slices(texts, TOKENISED_TOGETHER):
+            for encoded in merger.encode_texts(run):
+                ids = encoded + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     rows.append((piece, start // 4, len(part) // 4, zlib.crc32(part)))

@@ -28,9 +28,7 @@ def encode(text: Column | str, definition: str) -> Column:
         memory = kept("encode", definition, lambda: UnitMemory(ByteLevelMerger(definition), speculate=True))
         out: list[bytes] = []
         for run in slices(texts):
-            cut = [memory.merger.units(t) for t in run]
-            memory.learn(cut)
-            out += [b"".join(map(memory.__getitem__, units)) for units in cut]
+            out += memory.encode(run)
         return pa.array(out, pa.binary())
 
     return ids_of(text)

@@ -12,7 +12,7 @@ import math
 import re
 import uuid
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,8 @@ class ToxicityModel:
 
     weights: dict[str, float]
     bias: float
+    #: Tells models apart in Python workers, where all columns of one model share its word weights.
+    name: str = field(default_factory=lambda: uuid.uuid4().hex, compare=False)
 
     def word_weights(self) -> "WordWeights":
         return WordWeights(self.weights)
@@ -152,11 +154,9 @@ def document_score(text: str, words: WordWeights, bias: float) -> float:
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """Chance from 0 to 1 that each text is toxic.  A null or empty text scores 0."""
 
-    name = uuid.uuid4().hex
-
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        words = kept("toxicity", name, model.word_weights)
+        words = kept("toxicity", model.name, model.word_weights)
         return pa.array([document_score(t, words, model.bias) for run in slices(texts) for t in run], pa.float64())
 
     return score(text)
@@ -165,11 +165,9 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
 def toxic_sentences(text: Column | str, model: ToxicityModel, least: float = 0.5) -> Column:
     """Sentences that score ``least`` or more: start and end in code points, and score, in text order."""
 
-    name = uuid.uuid4().hex
-
     @F.arrow_udf("array<struct<start: int, end: int, score: double>>")
     def locate(texts: pa.Array) -> pa.Array:
-        words = kept("toxicity", name, model.word_weights)
+        words = kept("toxicity", model.name, model.word_weights)
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
         return pa.array([_spans(t, words, model.bias, least) for run in slices(texts) for t in run], kind)
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,19 +17,28 @@ T = TypeVar("T")
 
 #: Characters of text handled at once inside a task.
 SLICE_CHARACTERS = 4_000_000
+#: Objects a Python worker keeps between batches; no job needs more at a time.
+KEPT = 2
 
 _kept: dict[tuple[str, int], object] = {}
 
 
 def kept(kind: str, definition: str | bytes, make: Callable[[], T]) -> T:
-    """What ``make`` builds from ``definition``; a Python worker builds it once and keeps the latest of each kind."""
+    """What ``make`` builds from ``definition``.
+
+    A Python worker builds it once.  It keeps the latest of each kind, and only the ``KEPT``
+    used last, so that the memory of earlier jobs is free for the next.
+    """
     data = definition.encode() if isinstance(definition, str) else definition
     key = (kind, zlib.crc32(data) ^ len(data) << 32)
     if key not in _kept:
         for old in [k for k in _kept if k[0] == kind]:
             del _kept[old]
+        while len(_kept) >= KEPT:
+            del _kept[next(iter(_kept))]
         _kept[key] = make()
-    return _kept[key]  # type: ignore[return-value]
+    _kept[key] = found = _kept.pop(key)
+    return found  # type: ignore[return-value]
 
 
 def slices(texts: pa.Array) -> Iterator[list[str]]:
@@ -44,6 +56,15 @@ def slices(texts: pa.Array) -> Iterator[list[str]]:
         yield run
 
 
+def array_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The texts in order, in Arrow slices of about ``size`` bytes; a null text is an empty one."""
+    texts = texts.fill_null("")
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]):
+        if start < end:
+            yield texts[start:end]
+
+
 def id_bucket(doc_id: Column, buckets: int) -> Column:
     """CRC-32 of the id as text, modulo ``buckets``: fixed folds for holding documents out."""
     return F.crc32(doc_id.cast("string")) % buckets
