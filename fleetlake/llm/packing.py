@@ -26,7 +26,7 @@ from fleetlake.session import materialize
 #: Pieces of one length that are ranked together in a task.
 RANKED_TOGETHER = 100_000
 #: Bytes of text tokenised at once; words that repeat among them are merged once.
-TOKENISED_TOGETHER = 12_000_000
+TOKENISED_TOGETHER = 6_000_000
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
