@@ -13,10 +13,15 @@ Two texts are similar when the Jaccard similarity of their sets of five-word shi
    bucket but not a group are then compared one by one, so no link between groups is lost.
 5. From the similarities found, the share of links that buckets of this depth can miss is
    estimated.  While it is too large, prefixes are shortened and the new buckets are searched.
+6. Inside each finished group, every text is compared exactly with every other to count its
+   links.  Large groups are cut into blocks, and each pair of blocks is compared on its own.
+   Only counts leave a comparison, as a group can have as many links as pairs of texts.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -39,6 +44,12 @@ TARGET_RECALL = 0.999
 SKETCH_BITS = 58
 #: Ids (8 bytes each) up to which a list of documents is sent to every executor.
 SENT_IDS = 1_000_000
+#: Shingles in a block of a group: blocks are no smaller than the first, and no larger than the second on average.
+LEAST_BLOCK, LARGEST_BLOCK = 16_384, 1_048_576
+#: A text counts as this many shingles at least, which bounds the texts of a block.
+LEAST_WEIGHT = 512
+#: Cells of the table of texts and shingles that is multiplied at once.
+CELLS = 4_000_000
 
 _RANDOM = np.random.default_rng(20)
 _WORD_FACTORS = _RANDOM.integers(1, 2**63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -223,13 +234,70 @@ def _new_links(texts: DataFrame, docs: DataFrame, links: DataFrame | None, depth
     return found.union(rest.distinct())
 
 
+def common_shingles(sets: pa.ListArray) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    values = sets.flatten().to_numpy()
+    owner = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
+    _, column, times = np.unique(values, return_inverse=True, return_counts=True)
+    several = times > 1
+    used = several[column]
+    owner, column = owner[used], (np.cumsum(several) - 1)[column[used]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    width = max(1, CELLS // max(1, len(sets)))
+    for start in range(0, int(several.sum()), width):
+        low, high = np.searchsorted(column, [start, start + width])
+        held = np.zeros((len(sets), min(width, int(several.sum()) - start)), np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        common += held @ held.T
+    return common.astype(np.int64)
+
+
+def _count_similar(block_pair: pa.Table) -> pa.Table:
+    """For each text of one or two blocks, the similar ones in the other block, or in its own if there is one."""
+    block_pair = block_pair.combine_chunks()
+    sets = pa.concat_arrays(block_pair["s"].chunks)
+    common = common_shingles(sets)
+    sizes = np.diff(sets.offsets.to_numpy())
+    similar = common / (sizes[:, None] + sizes - common) >= SIMILAR
+    block = block_pair["block"].to_numpy()
+    within = block_pair["within"][0].as_py()
+    similar &= ~np.eye(len(block), dtype=bool) if within else block[:, None] != block
+    return pa.table({"copy_of": block_pair["doc_id"], "n": pa.array(similar.sum(axis=1), pa.int64())})
+
+
+def _link_counts(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """``copy_of`` and ``n_links`` for every text in ``groups`` (``id`` and ``component``), by comparing all in a group."""
+    sizes = materialize(groups.groupBy("component").agg(F.count("*").alias("members")), "group-sizes")
+    members = groups.join(checked_broadcast(sizes), "component")
+    members = materialize(members.withColumnRenamed("id", "doc_id"), "members")
+    larger = members.where("members > 2").select("doc_id", "component")
+    larger = larger.join(_shingle_sets(larger.select("doc_id"), docs), "doc_id")
+    weight = F.sum(F.greatest(F.size("s"), F.lit(LEAST_WEIGHT)))
+    # Enough pairs of blocks to keep all tasks busy with one group, and more only where blocks would be too large.
+    busy = math.ceil(math.sqrt(8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    blocks = F.ceil(F.least(F.col("weight") / LEAST_BLOCK, F.greatest(F.lit(busy), F.col("weight") / LARGEST_BLOCK)))
+    cut = larger.groupBy("component").agg(weight.alias("weight")).select("component", blocks.alias("blocks"))
+    cut = checked_broadcast(materialize(cut, "blocks"))
+    placed = larger.join(cut, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    # One column names the pair, so that rows are dealt by pairs of blocks and never by groups alone.
+    pair = F.struct("component", F.least("block", "other"), F.greatest("block", "other")).alias("pair")
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        pair, (F.col("block") == F.col("other")).alias("within"), "block", "doc_id", "s"
+    )
+    kind = groups.schema["id"].dataType.simpleString()
+    counts = paired.groupBy("pair").applyInArrow(_count_similar, f"copy_of {kind}, n bigint")
+    two = members.where("members = 2").select(F.col("doc_id").alias("copy_of"), F.lit(1).cast("long").alias("n_links"))
+    return counts.groupBy("copy_of").agg(F.sum("n").alias("n_links")).union(two)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the similar texts of ``docs`` (columns ``doc_id`` and ``text``).
 
     Returns a row for each row of ``docs``: ``doc_id``; ``copy_of``, the least id with exactly
     the same words; ``class_id``, the least id of the group that links hold together; and
-    ``n_links``, the number of different texts it was found similar to.  Texts in a large
-    group are linked through its centres, not each with each.
+    ``n_links``, the number of different texts that are similar to it.
 
     Texts with fewer than five words only match exact copies.  A null text, or one without
     words, is alone in its class.  Rows with a null id have null classes and no links.
@@ -249,8 +317,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if depth == LEAST_DEPTH or _recall(links, depth) >= TARGET_RECALL:
             break
         depth -= 1
-    counts = links.select(F.explode(F.array("a", "b")).alias("copy_of")).groupBy("copy_of").agg(F.count("*").alias("n_links"))
-    groups = connected_components(links).select(F.col("id").alias("copy_of"), F.col("component"))
+    groups = connected_components(links)
+    counts = _link_counts(groups, docs)
+    groups = groups.withColumnRenamed("id", "copy_of")
     classes = texts.select("digest", F.col("doc_id").alias("copy_of")).join(counts, "copy_of", "left").join(groups, "copy_of", "left")
     own = F.col("doc_id")
     return signed.select("doc_id", "digest").join(classes, "digest", "left").select(
