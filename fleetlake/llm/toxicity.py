@@ -3,7 +3,8 @@
 This is multiple-instance learning: a document is toxic when at least one of its sentences
 is.  Each sentence gets a probability from its words; noisy-or combines them,
 ``1 - product(1 - p)``.  Training adjusts the word weights until the combined scores agree
-with the document labels, which leaves every sentence with a score of its own.
+with the document labels, which leaves every sentence with a score of its own.  Sentences
+without any known feature say nothing, so their number does not count.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def _softplus(z: float) -> float:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of word features, and the log-odds of a sentence without any of them."""
+    """Weights of word features, and the log-odds that they add to; a text without any has these as a whole."""
 
     weights: dict[str, float]
     bias: float
@@ -107,16 +108,14 @@ def fit(
     chosen = sorted((f for f, z in odds.items() if z > clearest), key=lambda f: (-odds[f], f))[:max_features]
     index = {f: i for i, f in enumerate(chosen)}
 
-    # Sentences with known features, as (sentence, feature) pairs; the others of a document are counted.
-    rows, columns, owners, others = [], [], [], np.zeros(len(examples))
+    # Sentences with known features, as (sentence, feature) pairs.
+    rows, columns, owners = [], [], []
     for d, (text, _) in enumerate(examples):
         for sentence in filter(str.strip, _BETWEEN_SENTENCES.split(text)):
             if found := [index[f] for w in set(sentence.split()) for f in forms[w] if f in index]:
                 rows += [len(owners)] * len(found)
                 columns += found
                 owners.append(d)
-            else:
-                others[d] += 1
     row, column, owner = (np.array(x, np.int64) for x in (rows, columns, owners))
     label = np.array([y for _, y in examples], float)
     balance = np.where(label == 1, min(10.0, clean / toxic) ** 0.5, 1.0) / len(examples)
@@ -126,13 +125,10 @@ def fit(
         weight, bias = values[:-1], values[-1]
         z = np.bincount(row, weight[column], len(owners)) + bias
         # Minus the log of the chance that no sentence is toxic.
-        doubt = np.bincount(owner, np.logaddexp(0, z), len(examples)) + others * _softplus(bias)
+        doubt = np.bincount(owner, np.logaddexp(0, z), len(examples))
         pull = balance * np.where(label == 1, -1 / np.expm1(np.clip(doubt, 1e-9, 500)), 1.0)
         push = pull[owner] / (1 + np.exp(-np.clip(z, -500, 500)))
-        slope = np.append(
-            np.bincount(column, push[row], len(chosen)) + 1e-4 * weight,
-            push.sum() + (pull * others).sum() / (1 + math.exp(-bias)),
-        )
+        slope = np.append(np.bincount(column, push[row], len(chosen)) + 1e-4 * weight, push.sum())
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         values -= 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -141,13 +137,16 @@ def fit(
 
 
 def document_score(text: str, words: WordWeights, bias: float) -> float:
-    """Noisy-or over the sentences of ``text``; 0 for a text without words."""
-    plain, doubt = 0, 0.0
+    """Noisy-or over the sentences of ``text``; 0 for a text without words.
+
+    All sentences without a known feature count as one, or a text would be toxic for its length.
+    """
+    plain, doubt = False, 0.0
     for sentence in _BETWEEN_SENTENCES.split(text):
         if weight := sum(map(words.__getitem__, set(sentence.split()))):
             doubt += _softplus(weight + bias)
         elif sentence:
-            plain += 1
+            plain = True
     return -math.expm1(-doubt - plain * _softplus(bias))
 
 
