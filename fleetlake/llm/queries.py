@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm import language, quality_classifier, toxicity
 from fleetlake.llm.near_duplicates import near_duplicates
 from fleetlake.llm.packing import pack_documents
+from fleetlake.llm.pages import page_text
 from fleetlake.llm.quality_rules import apply_quality_rules
 from fleetlake.llm.samples import sample_texts
 from fleetlake.llm.secret_scan import secret_spans
@@ -135,3 +136,9 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     docs = read_table(spark, data_dir, "documents")
     counts = count_tokens(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", page_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
