@@ -56,3 +56,9 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder.  Only for a path that the caller has just made itself, under a fresh name."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.convert import nan_to_null
-from fleetlake.functions.timeaxis import event_hour, utc_day, utc_hour
+from fleetlake.functions.timeaxis import event_hour, floor_to, utc_day, utc_hour
 from fleetlake.operators import messages as msg
 from fleetlake.plans.messages import PARSED_MESSAGES_SQL, PARSED_WAREHOUSE_MESSAGES_SQL
 from fleetlake.schema import CHANNELS, DEFAULT_TOPIC, hourly_warehouse_schema
 from fleetlake.session import work_dir
 from fleetlake.sinks.lake import read_partitions
 from fleetlake.sources.tables import MESSAGES
+from fleetlake.streaming.aggregates import add_to_aggregates
 from fleetlake.streaming.runner import BATCH, for_each_batch, run, table_stream, upsert_partitions, write_batch
 
 
@@ -271,73 +272,86 @@ def sensor_latest_state(spark: SparkSession, data_dir: str, root: str | None = N
     return spark.read.parquet(f"{root}/latest").drop("bucket")
 
 
+HOURLY_COLUMNS = (
+    "sensorID", "hour", "readings", "min_gpsSpeed", "mean_gpsSpeed", "max_gpsSpeed", "min_Pump_Speed", "mean_Pump_Speed", "max_Pump_Speed",
+)
+
+
 def hourly_stats_stream(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None = None) -> None:
-    """Keep ``root/hourly``: per-sensor hourly statistics of loaded messages, late rows included."""
-    parsed = msg.parse_for_warehouse(source if source is not None else table_stream(spark, data_dir, MESSAGES))
-    loaded = msg.warehouse_rows(parsed)
+    """Keep ``root/hourly``: per-sensor hourly statistics of loaded messages, however late they come.
+
+    See :mod:`fleetlake.streaming.aggregates` for how an hour is brought up to date.
+    """
     speed = nan_to_null(F.col("gpsSpeed"))
-    groups = loaded.groupBy(F.col("clientid").alias("sensorID"), utc_hour(F.col("dateHour")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.min(speed).alias("min_gpsSpeed"),
-        F.avg(speed).alias("mean_gpsSpeed"),
-        F.max(speed).alias("max_gpsSpeed"),
-        F.min("Pump_Speed").alias("min_Pump_Speed"),
-        F.avg("Pump_Speed").alias("mean_Pump_Speed"),
-        F.max("Pump_Speed").alias("max_Pump_Speed"),
-    )
-    updated = groups.withColumn("day", utc_day(F.col("hour")))
-    writer = updated.writeStream.outputMode("update").foreachBatch(
-        _upsert_sink(root, "hourly", ["sensorID", "hour"], "day")
-    )
-    run(writer, f"{root}/_checkpoint")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        loaded = msg.warehouse_rows(msg.parse_for_warehouse(batch))
+        partials = loaded.groupBy(F.col("clientid").alias("sensorID"), utc_hour(F.col("dateHour")).alias("hour")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(speed).alias("n_gpsSpeed"),
+            F.sum(speed).alias("sum_gpsSpeed"),
+            F.min(speed).alias("min_gpsSpeed"),
+            F.max(speed).alias("max_gpsSpeed"),
+            F.count("Pump_Speed").alias("n_Pump_Speed"),
+            F.sum(F.col("Pump_Speed").cast("decimal(38,0)")).alias("sum_Pump_Speed"),
+            F.min("Pump_Speed").alias("min_Pump_Speed"),
+            F.max("Pump_Speed").alias("max_Pump_Speed"),
+        )
+        finish = {
+            "readings": F.col("n"),
+            "mean_gpsSpeed": F.try_divide("sum_gpsSpeed", "n_gpsSpeed"),
+            "mean_Pump_Speed": F.try_divide(F.col("sum_Pump_Speed").cast("double"), F.col("n_Pump_Speed")),
+        }
+        partials = partials.withColumn("day", utc_day(F.col("hour")))
+        add_to_aggregates(partials, batch_id, root, "hourly", ["sensorID", "hour"], "day", finish)
+
+    stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
+    run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
 
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per-sensor hourly statistics kept up to date from the stream; late readings update their hour."""
     root = _paths(spark, "stream_hourly_stats", root)
     hourly_stats_stream(spark, data_dir, root)
-    return spark.read.parquet(f"{root}/hourly").drop("day")
+    return spark.read.parquet(f"{root}/hourly").select(*HOURLY_COLUMNS)
 
 
-def minute_windows_stream(
-    spark: SparkSession, data_dir: str, root: str, lateness: str = "4 days", source: DataFrame | None = None
-) -> None:
-    """Keep ``root/minutes``: one-minute event-time windows per sensor, accepting ``lateness``.
+MINUTE_COLUMNS = ("sensorID", "window_start", "window_end", "readings", "mean_gpsSpeed", "max_Oil_Temperature")
+
 
-    The watermark bounds the state: windows older than the newest reading time minus
-    ``lateness`` are final and leave the state store.
+def minute_windows_stream(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None = None) -> None:
+    """Keep ``root/minutes``: one-minute event-time windows per sensor, however late readings come.
+
+    See :mod:`fleetlake.streaming.aggregates` for how a window is brought up to date.
     """
-    parsed = msg.parse_messages(source if source is not None else table_stream(spark, data_dir, MESSAGES))
-    rows = parsed.where(F.col("reason").isNull() & F.col("sensorID").isNotNull() & F.col("dateHour").isNotNull())
-    windows = (
-        rows.withWatermark("dateHour", lateness)
-        .groupBy("sensorID", F.window("dateHour", "1 minute"))
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.avg(nan_to_null(F.col("gpsSpeed"))).alias("mean_gpsSpeed"),
+    speed = nan_to_null(F.col("gpsSpeed"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = msg.parse_messages(batch)
+        rows = parsed.where(F.col("reason").isNull() & F.col("sensorID").isNotNull() & F.col("dateHour").isNotNull())
+        partials = rows.groupBy("sensorID", floor_to(F.col("dateHour"), 60).alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(speed).alias("n_gpsSpeed"),
+            F.sum(speed).alias("sum_gpsSpeed"),
             F.max("Oil_Temperature").alias("max_Oil_Temperature"),
         )
-    )
-    updated = windows.select(
-        "sensorID",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "readings",
-        "mean_gpsSpeed",
-        "max_Oil_Temperature",
-        event_hour(F.col("window.start")).alias("event_hour"),
-    )
-    writer = updated.writeStream.outputMode("update").foreachBatch(
-        _upsert_sink(root, "minutes", ["sensorID", "window_start"], "event_hour")
-    )
-    run(writer, f"{root}/_checkpoint")
+        finish = {
+            "window_end": F.col("window_start") + F.expr("INTERVAL 1 MINUTE"),
+            "readings": F.col("n"),
+            "mean_gpsSpeed": F.try_divide("sum_gpsSpeed", "n_gpsSpeed"),
+        }
+        partials = partials.withColumn("event_hour", event_hour(F.col("window_start")))
+        add_to_aggregates(partials, batch_id, root, "minutes", ["sensorID", "window_start"], "event_hour", finish)
+
+    stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
+    run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
 
 
 def minute_window_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One-minute event-time windows per sensor from the parsed stream, late readings counted."""
     root = _paths(spark, "minute_window_stream", root)
     minute_windows_stream(spark, data_dir, root)
-    return spark.read.parquet(f"{root}/minutes").drop("event_hour")
+    return spark.read.parquet(f"{root}/minutes").select(*MINUTE_COLUMNS)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------------

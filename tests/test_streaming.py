@@ -95,12 +95,21 @@ def test_hourly_stats_restart_does_not_double_count(spark, landing):
 
 def test_fan_out_archive_files_hold_at_most_ten_rows(spark, landing):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sr.fan_out_stream(spark, landing, root, trigger="1 second")
-    live = spark.read.parquet(f"{root}/topic").count()
+    rows = spark.read.parquet(os.path.join(landing, "warehouse_readings.parquet")).count()
+    query = sr.fan_out_stream(spark, landing, root, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(f"{root}/topic").count() == rows
+        shutil.copy(
+            os.path.join(landing, "warehouse_readings.parquet", "part-0.parquet"),
+            os.path.join(landing, "warehouse_readings.parquet", "part-1.parquet"),
+        )
+        query.processAllAvailable()  # a later trigger delivers the file that landed since
+    finally:
+        query.stop()
     archive = spark.read.parquet(f"{root}/archive")
-    assert live == archive.count() == spark.read.parquet(os.path.join(landing, "warehouse_readings.parquet")).count()
-    per_file = archive.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
-    assert per_file <= 10
+    assert spark.read.parquet(f"{root}/topic").count() == archive.count() == 2 * rows
+    assert archive.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 10
 
 
 def test_drain_runs_once_per_copy(spark, landing):
