@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +13,10 @@ from fleetlake.schema import (
     CHANNELS,
     DEFAULT_TOPIC,
     INTEGER_CHANNELS,
-    WAREHOUSE_SCHEMA,
     hourly_warehouse_schema,
 )
-from fleetlake.session import work_dir
-from fleetlake.sinks.lake import hours_between, write_partitioned
+from fleetlake.session import materialize, work_dir
+from fleetlake.sinks.lake import hours_between, replace_partitions
 from fleetlake.sources import tables
 from fleetlake.sources.archive import ARCHIVE_TZ, typed_archive
 
@@ -48,7 +45,7 @@ def archive_flush_lag(spark: SparkSession, data_dir: str, source_tz: str = ARCHI
     return rows.join(first, "batch_file", "left").select("batch_file", "sensorID", "dateHour", "flushed_at", lag.alias("lag_s"))
 
 
-def _archive_sql(select: str) -> str:
+def archive_sql(select: str) -> str:
     num = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
     chans = ", ".join(
         f"CASE WHEN regexp_full_match({c}, '{num}') THEN CAST({c} AS DOUBLE) END AS {c}" for c in CHANNELS
@@ -61,7 +58,7 @@ WITH a AS (SELECT batch_file,
 {select}"""
 
 
-ARCHIVE_RECOVERY_SQL = _archive_sql("SELECT batch_file, dateHour, sensorID, " + ", ".join(CHANNELS) + " FROM a")
+ARCHIVE_RECOVERY_SQL = archive_sql("SELECT batch_file, dateHour, sensorID, " + ", ".join(CHANNELS) + " FROM a")
 
 
 def archive_batch_audit(spark: SparkSession, data_dir: str, cap: int = 10) -> DataFrame:
@@ -83,7 +80,7 @@ def archive_batch_audit(spark: SparkSession, data_dir: str, cap: int = 10) -> Da
     )
 
 
-ARCHIVE_BATCH_AUDIT_SQL = _archive_sql(
+ARCHIVE_BATCH_AUDIT_SQL = archive_sql(
     """, d AS (SELECT batch_file, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM archive_batches) GROUP BY 1)
 SELECT batch_file, count(*) AS rows, any_value(d.distinct_rows) AS distinct_rows, count(DISTINCT sensorID) AS sensors,
        min(dateHour) AS first_time, max(dateHour) AS last_time, count(*) > 10 AS over_cap
@@ -113,7 +110,7 @@ def archive_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-ARCHIVE_WAREHOUSE_RECONCILE_SQL = _archive_sql(
+ARCHIVE_WAREHOUSE_RECONCILE_SQL = archive_sql(
     """, x AS (SELECT sensorID, date_trunc('hour', dateHour) AS hour, count(*) AS n FROM a
            WHERE sensorID IS NOT NULL AND dateHour IS NOT NULL GROUP BY 1, 2),
 w AS (SELECT clientid AS sensorID, date_trunc('hour', timezone('UTC', dateHour)) AS hour, count(*) AS n FROM warehouse_readings
@@ -155,17 +152,7 @@ def replace_hours(spark: SparkSession, table: str, rows: DataFrame, from_ts: str
     incoming = rows.where((F.col("dateHour") >= lo) & (F.col("dateHour") < hi)).withColumn(
         "event_hour", event_hour(F.col("dateHour"))
     )
-    replacement = kept.unionByName(incoming)
-    staged = f"{table.rstrip('/')}_staged_{uuid.uuid4().hex[:12]}"
-    # Stage first: the replacement reads partitions it is about to overwrite.
-    replacement.write.mode("overwrite").parquet(staged)
-    staged_rows = spark.read.schema(schema).parquet(staged)
-    filled = {r[0] for r in staged_rows.select("event_hour").distinct().collect()}  # at most len(hours)
-    write_partitioned(staged_rows, table, ["event_hour"], spread_by=["dateHour"], replace="partitions")
-    empty = spark.createDataFrame([], WAREHOUSE_SCHEMA)
-    for h in hours:
-        if h not in filled:
-            empty.write.mode("overwrite").parquet(f"{table.rstrip('/')}/event_hour={h}")
+    replace_partitions(kept.unionByName(incoming).to(schema), table, "event_hour", hours, spread_by=["dateHour"])
 
 
 def backfill_hours_from_archive(
@@ -183,7 +170,7 @@ def backfill_hours_from_archive(
     return spark.read.schema(schema).parquet(path).select(*HOUR_RANGE_COLUMNS)
 
 
-BACKFILL_HOURS_FROM_ARCHIVE_SQL = _archive_sql(
+BACKFILL_HOURS_FROM_ARCHIVE_SQL = archive_sql(
     """, aw AS (SELECT * FROM a WHERE dateHour >= TIMESTAMP '2026-03-10 00:00:00' AND dateHour < TIMESTAMP '2026-03-11 00:00:00'
               AND """
     + " AND ".join(f"({c} IS NULL OR {c} = floor({c}))" for c in INTEGER_CHANNELS)
@@ -196,3 +183,43 @@ UNION ALL
 SELECT dateHour, gpsSpeed, CAST(Gear AS BIGINT), CAST(Oil_Temperature AS BIGINT), CAST(Pump_Speed AS BIGINT),
        'vehicle/sensor_data', sensorID, strftime(dateHour, '%Y-%m-%d-%H') FROM aw"""
 )
+
+
+def fill_gaps(spark: SparkSession, table: str, archive: DataFrame) -> DataFrame:
+    """Append the archive's readings of sensor-hours that the hour-partitioned ``table`` lacks; return them.
+
+    Only the archive's hours are read from the table.  All rows of a sensor-hour go into one file, which
+    appears at once, so a run that fails leaves no half-filled hour behind and the next one goes on
+    where it stopped.
+    """
+    rows = archive_as_warehouse(archive).where(F.col("dateHour").isNotNull()).distinct()
+    rows = materialize(rows.withColumn("event_hour", event_hour(F.col("dateHour"))), "archive_hours")
+    hours = [r[0] for r in rows.select("event_hour").distinct().collect()]  # bounded by the archive's time span
+    held = read_hours(spark, table, hours).select("clientid", "event_hour").distinct()
+    missing = materialize(rows.join(held, ["clientid", "event_hour"], "left_anti").select(rows.columns), "missing_hours")
+    missing.repartition("event_hour", "clientid").write.mode("append").partitionBy("event_hour").parquet(table)
+    return missing
+
+
+def warehouse_gap_fill(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Fill holes in the warehouse from the archive; the rows appended.
+
+    ``table_dir`` is an existing hour-partitioned table.  Without it, the warehouse is stored as one first.
+    """
+    path = table_dir
+    if path is None:
+        path = work_dir(spark, "warehouse_filled")
+        write_hour_partitions(tables.warehouse(spark, data_dir), path)
+    return fill_gaps(spark, path, tables.archive(spark, data_dir))
+
+
+WAREHOUSE_GAP_FILL_SQL = archive_sql(
+    """, aw AS (SELECT DISTINCT dateHour, gpsSpeed, """
+    + ", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in INTEGER_CHANNELS)
+    + """, 'vehicle/sensor_data' AS topic, sensorID AS clientid, strftime(dateHour, '%Y-%m-%d-%H') AS event_hour
+FROM a WHERE dateHour IS NOT NULL AND """
+    + " AND ".join(f"({c} IS NULL OR {c} = floor({c}))" for c in INTEGER_CHANNELS)
+    + """),
+held AS (SELECT DISTINCT clientid, strftime(timezone('UTC', dateHour), '%Y-%m-%d-%H') AS event_hour FROM warehouse_readings)
+SELECT aw.* FROM aw ANTI JOIN held USING (clientid, event_hour)"""
+)

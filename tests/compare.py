@@ -9,7 +9,9 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("sensor_messages", "log_lines", "inbox_files", "archive_batches", "warehouse_readings")
+TABLES = (
+    "sensor_messages", "log_lines", "inbox_files", "archive_batches", "warehouse_readings", "device_sensors", "device_messages",
+)
 
 
 def data_root() -> str:

@@ -88,7 +88,7 @@ def test_reloading_a_source_replaces_only_its_object(spark, landed):
     zone = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/raw"
     first = lines.where(F.col("generation").isin(1, 2)).select("source_file", "generation").distinct()
     ingest_logs(lines, first, zone)
-    other = glob.glob(f"{zone}/object=K300000_2026-03-06T00-00-00.000Z.parquet/*.parquet")
+    other = glob.glob(f"{zone}/objects/object=K300000_2026-03-06T00-00-00.000Z.parquet/*/*/*.parquet")
     stamps = {f: os.stat(f).st_mtime_ns for f in other}
     reload = lines.where(F.col("generation") == 7).select("source_file", "generation").distinct()
     ingest_logs(lines, reload, zone)
@@ -99,3 +99,27 @@ def test_reloading_a_source_replaces_only_its_object(spark, landed):
     assert raw.where(F.col("object") == "K300000_2026-03-06T00-00-00.000Z.parquet").count() == 2
     extra = raw.where(F.col("object") == "K300000_2026-03-06T00-00-00.000Z.parquet").orderBy("line_no").first()
     assert [(e["name"], e["value"]) for e in extra["extra_columns"]] == [("Fuel_Level", "33")]
+
+
+def test_reloads_empty_a_source_and_leave_namesakes_alone(spark):
+    import tempfile
+
+    from fleetlake.plans.logs import ingest_logs, read_raw_zone
+
+    # Made-up logs: two sources share a base name, and one of them is loaded again with a header only.
+    rows = [
+        (1, "inbox/a/x.csv", 1, "dateHour;Gear"), (1, "inbox/a/x.csv", 2, "2026-03-05T10:00:00;1"),
+        (2, "inbox/b/x.csv", 1, "dateHour;Gear"), (2, "inbox/b/x.csv", 2, "2026-03-05T10:00:00;2"),
+        (3, "inbox/a/x.csv", 1, "dateHour;Gear"),
+        (4, "inbox/b/x.csv", 1, "dateHour;Gear"), (4, "inbox/b/x.csv", 2, "2026-03-05T10:00:00;4"),
+    ]
+    lines = spark.createDataFrame(rows, "generation long, source_file string, line_no long, line string")
+    zone = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/raw"
+
+    def load(*generations):
+        ingest_logs(lines, lines.where(F.col("generation").isin(*generations)).select("source_file", "generation").distinct(), zone)
+        return {(r.source_file, r.object, r.Gear) for r in read_raw_zone(spark, zone).collect()}
+
+    assert load(1, 2) == {("inbox/a/x.csv", "x.parquet", 1.0), ("inbox/b/x.csv", "x.parquet", 2.0)}
+    assert load(3) == {("inbox/b/x.csv", "x.parquet", 2.0)}
+    assert load(4) == {("inbox/b/x.csv", "x.parquet", 4.0)}

@@ -114,9 +114,9 @@ def test_fan_out_archive_files_hold_at_most_ten_rows(spark, landing):
 
 def test_drain_runs_once_per_copy(spark, landing):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sr.drain_stream(spark, landing, root)
+    sr.drain(spark, landing, root)
     once = spark.read.parquet(f"{root}/ingested").count()
-    sr.drain_stream(spark, landing, root)
+    sr.drain(spark, landing, root)
     assert spark.read.parquet(f"{root}/ingested").count() == once
     assert spark.read.parquet(f"{root}/skipped").where(F.col("path").endswith(".csv")).count() == 0
 
@@ -157,12 +157,12 @@ def test_drain_picks_up_a_later_landing_only(spark, odd):
     newest = listing.slice(listing.num_rows - 1)
     pq.write_table(listing.slice(0, listing.num_rows - 1), os.path.join(folder, "inbox_files.parquet", "part-0.parquet"))
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sr.drain_stream(spark, folder, root)
+    sr.drain(spark, folder, root)
     before = spark.read.parquet(f"{root}/ingested")
     before_gens = {r[0] for r in before.select("generation").distinct().collect()}
     count = before.count()
     pq.write_table(newest, os.path.join(folder, "inbox_files.parquet", "part-1.parquet"))
-    sr.drain_stream(spark, folder, root)
+    sr.drain(spark, folder, root)
     after = spark.read.parquet(f"{root}/ingested")
     new_gen = newest.column("generation")[0].as_py()
     lines = spark.read.parquet(os.path.join(folder, "log_lines.parquet"))
