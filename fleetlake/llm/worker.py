@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -17,28 +19,32 @@ T = TypeVar("T")
 
 #: Characters of text handled at once inside a task.
 SLICE_CHARACTERS = 4_000_000
-#: Objects a Python worker keeps between batches; no job needs more at a time.
-KEPT = 2
-
 _kept: dict[tuple[str, int], object] = {}
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system, which the allocators of Python and Arrow would hold on to."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def kept(kind: str, definition: str | bytes, make: Callable[[], T]) -> T:
     """What ``make`` builds from ``definition``.
 
-    A Python worker builds it once.  It keeps the latest of each kind, and only the ``KEPT``
-    used last, so that the memory of earlier jobs is free for the next.
+    A Python worker builds it once and keeps it between batches.  It keeps one object only, and
+    gives the memory of the one before back first, so that a job finds as much as its first did.
     """
     data = definition.encode() if isinstance(definition, str) else definition
     key = (kind, zlib.crc32(data) ^ len(data) << 32)
     if key not in _kept:
-        for old in [k for k in _kept if k[0] == kind]:
-            del _kept[old]
-        while len(_kept) >= KEPT:
-            del _kept[next(iter(_kept))]
+        if _kept:
+            _kept.clear()
+            _give_back_memory()
         _kept[key] = make()
-    _kept[key] = found = _kept.pop(key)
-    return found  # type: ignore[return-value]
+    return _kept[key]  # type: ignore[return-value]
 
 
 def slices(texts: pa.Array) -> Iterator[list[str]]:
