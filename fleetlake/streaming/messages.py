@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.convert import nan_to_null
 from fleetlake.functions.timeaxis import event_hour, floor_to, utc_day, utc_hour
@@ -22,6 +23,7 @@ from fleetlake.sinks.lake import read_partitions
 from fleetlake.sources.tables import MESSAGES
 from fleetlake.streaming.aggregates import add_to_aggregates
 from fleetlake.streaming.runner import BATCH, for_each_batch, run, table_stream, upsert_partitions, write_batch
+from fleetlake.streaming.topics import TopicWriter, folder_topic
 
 
 def _paths(spark: SparkSession, name: str, root: str | None) -> str:
@@ -36,11 +38,12 @@ def _read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_stream(
-    spark: SparkSession, data_dir: str, root: str, window_seconds: int = 60, source: DataFrame | None = None
-) -> None:
+    spark: SparkSession, data_dir: str, root: str, window_seconds: int = 60, source: DataFrame | None = None, trigger: str | None = None
+) -> StreamingQuery | None:
     """Parse the stream, append readings to ``root/stream_table`` and refusals to ``root/rejects``.
 
     ``source`` replaces the landed table with another envelope stream (see ``kafka_stream``).
+    With a ``trigger`` the job keeps running (see :func:`fleetlake.streaming.runner.run`).
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +55,7 @@ def ingest_stream(
             parsed.unpersist()
 
     stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
-    run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
+    return run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint", trigger)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -62,7 +65,9 @@ def stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -
     return _read_table(spark, f"{root}/stream_table")
 
 
-def warehouse_load_stream(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None = None) -> None:
+def warehouse_load_stream(
+    spark: SparkSession, data_dir: str, root: str, source: DataFrame | None = None, trigger: str | None = None
+) -> StreamingQuery | None:
     """Load messages into ``root/warehouse`` (hour partitions) and refusals into ``root/errors``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -76,7 +81,7 @@ def warehouse_load_stream(spark: SparkSession, data_dir: str, root: str, source:
             parsed.unpersist()
 
     stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
-    run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
+    return run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint", trigger)
 
 
 def read_loaded_warehouse(spark: SparkSession, path: str) -> DataFrame:
@@ -101,17 +106,20 @@ def relay_stream(
     source_topic: str = DEFAULT_TOPIC,
     target_topic: str | None = None,
     source: DataFrame | None = None,
-) -> None:
-    """Forward valid JSON payloads on ``source_topic`` unchanged to ``root/topic``.
+    publish: TopicWriter | None = None,
+    trigger: str | None = None,
+) -> StreamingQuery | None:
+    """Forward valid JSON payloads on ``source_topic`` unchanged, through ``publish`` or to ``root/topic``.
 
     Bad UTF-8 or bad JSON goes to ``root/rejects``; forwarded objects lacking required
     keys are reported in ``root/incomplete``.
     """
     target = target_topic or source_topic
+    publish = publish or folder_topic(f"{root}/topic")
 
     def sink(checked: DataFrame, batch_id: int) -> None:
         ok = checked.where(F.col("status") == "ok")
-        write_batch(ok.select("message_id", F.lit(target).alias("topic"), "payload"), f"{root}/topic", batch_id)
+        publish(ok.select("message_id", F.lit(target).alias("topic"), "payload"), batch_id)
         bad = checked.where(F.col("status") != "ok").select(*msg.ENVELOPE_COLUMNS, F.col("status").alias("reason"))
         write_batch(bad, f"{root}/rejects", batch_id)
         incomplete = ok.where(F.col("_object") & (F.col("n_missing") > 0)).select("message_id", "missing", "n_missing")
@@ -125,7 +133,7 @@ def relay_stream(
         .when(F.col("_doc").isNull(), F.lit("bad_json"))
         .otherwise(F.lit("ok")),
     ).drop("_doc")
-    run(checked.writeStream.foreachBatch(for_each_batch(sink)), f"{root}/_checkpoint")
+    return run(checked.writeStream.foreachBatch(for_each_batch(sink)), f"{root}/_checkpoint", trigger)
 
 
 def stream_relay(

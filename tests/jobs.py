@@ -3,8 +3,10 @@
 from fleetlake.plans import archive as ar
 from fleetlake.plans import logs as lg
 from fleetlake.plans import messages as ms
+from fleetlake.plans import mileage as mi
 from fleetlake.plans import models as md
 from fleetlake.plans import routes as rt
+from fleetlake.plans import sketches as sk
 from fleetlake.plans import storage as st
 from fleetlake.plans import warehouse as wh
 from fleetlake.streaming import messages as sm
@@ -55,6 +57,7 @@ WITH_SQL = {
     "archive_warehouse_reconcile": (ar.archive_warehouse_reconcile, ar.ARCHIVE_WAREHOUSE_RECONCILE_SQL),
     "backfill_hours_from_archive": (ar.backfill_hours_from_archive, ar.BACKFILL_HOURS_FROM_ARCHIVE_SQL),
     "warehouse_gap_fill": (ar.warehouse_gap_fill, ar.WAREHOUSE_GAP_FILL_SQL),
+    "sensor_daily_distance": (mi.sensor_daily_distance, mi.SENSOR_DAILY_DISTANCE_SQL),
     "unified_readings": (rt.unified_readings, rt.UNIFIED_READINGS_SQL),
     "log_message_overlap": (rt.log_message_overlap, rt.LOG_MESSAGE_OVERLAP_SQL),
     "warehouse_hour_range": (st.warehouse_hour_range, st.WAREHOUSE_HOUR_RANGE_SQL),
@@ -72,6 +75,7 @@ WITH_SQL = {
 }
 
 WITHOUT_SQL = {
+    "channel_range_profile": sk.channel_range_profile,
     "replay_missed_readings": rt.replay_missed_readings,
     "channel_profile_approx": wh.channel_profile_approx,
     "sensor_speed_percentiles_approx": wh.sensor_speed_percentiles_approx,
