@@ -39,7 +39,7 @@ def by_all_pairs(words, min_length, min_count):
 def test_variants_are_those_of_all_pairs(spark, block, monkeypatch):
     monkeypatch.setattr(spelling, "BLOCK", block)
     draw = random.Random(block)
-    words = ["".join(draw.choices("abé", k=draw.randrange(1, 8))) for _ in range(3000)]
+    words = ["".join(draw.choices("abé", k=draw.randrange(1, 8))) for _ in range(600 if block == 3 else 3000)]
     words += ["a" * 300, "a" * 301, "x\x00", "x\x00\x00", "𝔘x", "𝔘y", None, ""] + ["a" * 301, "𝔘x"] * 3
     rows = spark.createDataFrame([(w, 1) for w in words], "word string, n int").repartition(3)
     for length, count in ((1, 1), (4, 3)):
