@@ -206,14 +206,16 @@ FROM warehouse_readings GROUP BY 1
 """
 
 
-def speed_band_histogram(spark: SparkSession, data_dir: str, band_width: float = 10.0) -> DataFrame:
-    """Readings per sensor and 10 km/h speed band, with each band's share of the sensor."""
+def speed_band_histogram(spark: SparkSession, data_dir: str, band_width: int = 10) -> DataFrame:
+    """Readings per sensor and speed band of ``band_width`` km/h, with each band's share of the sensor."""
+    if band_width != int(band_width) or band_width < 1:
+        raise ValueError("bands are named by whole speeds, so their width has to be a whole number")
     wh = tables.warehouse(spark, data_dir).where(
         F.col("clientid").isNotNull() & F.col("gpsSpeed").isNotNull() & ~F.isnan("gpsSpeed")
     )
     bands = wh.groupBy(
         F.col("clientid").alias("sensorID"),
-        (F.floor(F.col("gpsSpeed") / band_width) * int(band_width)).cast("long").alias("band"),
+        (F.floor(F.col("gpsSpeed") / band_width) * band_width).cast("long").alias("band"),
     ).agg(F.count(F.lit(1)).alias("readings"))
     # One row per sensor and band: a small table, so a per-sensor window is cheap.
     total = F.sum("readings").over(Window.partitionBy("sensorID"))
