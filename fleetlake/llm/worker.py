@@ -44,7 +44,7 @@ def kept(kind: str, definition: str | bytes, make: Callable[[], T]) -> T:
             _kept.clear()
             _give_back_memory()
         _kept[key] = make()
-    return _kept[key]  # type: ignore[return-value]
+    return _kept[key]
 
 
 def slices(texts: pa.Array) -> Iterator[list[str]]:
