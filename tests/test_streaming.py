@@ -3,6 +3,7 @@
 import os
 import shutil
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,23 +94,80 @@ def test_hourly_stats_restart_does_not_double_count(spark, landing):
     assert spark.read.parquet(f"{root}/hourly").agg(F.sum("readings")).first()[0] == 2 * once
 
 
-def test_fan_out_archive_files_hold_at_most_ten_rows(spark, landing):
+def _file_sizes(spark, archive):
+    return [r["count"] for r in spark.read.parquet(archive).groupBy(F.input_file_name()).count().collect()]
+
+
+def _land_again(landing, part):
+    folder = os.path.join(landing, "warehouse_readings.parquet")
+    shutil.copy(os.path.join(folder, "part-0.parquet"), os.path.join(folder, part))
+
+
+def test_fan_out_drains_what_has_landed(spark, landing):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = spark.read.parquet(os.path.join(landing, "warehouse_readings.parquet")).drop("topic").withColumnRenamed("clientid", "sensorID")
+    assert sr.fan_out_stream(spark, landing, root) == []
+    archive = spark.read.parquet(f"{root}/archive").select(source.columns)
+    assert archive.exceptAll(source).count() == source.exceptAll(archive).count() == 0
+    assert max(_file_sizes(spark, f"{root}/archive")) == 10
+    _land_again(landing, "part-1.parquet")
+    sr.fan_out_stream(spark, landing, root)  # only the file that landed since
+    assert spark.read.parquet(f"{root}/topic").count() == sum(_file_sizes(spark, f"{root}/archive")) == 2 * source.count()
+
+
+def _wait_until(done, seconds=120):
+    end = time.monotonic() + seconds
+    while not done():
+        assert time.monotonic() < end, "waited too long"
+        time.sleep(0.5)
+
+
+def test_running_fan_out_delivers_files_that_land_later(spark, landing):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = spark.read.parquet(os.path.join(landing, "warehouse_readings.parquet")).count()
-    query = sr.fan_out_stream(spark, landing, root, trigger="1 second")
+    live, archive = sr.fan_out_stream(spark, landing, root, trigger="1 second")
     try:
-        query.processAllAvailable()
+        live.processAllAvailable()
         assert spark.read.parquet(f"{root}/topic").count() == rows
-        shutil.copy(
-            os.path.join(landing, "warehouse_readings.parquet", "part-0.parquet"),
-            os.path.join(landing, "warehouse_readings.parquet", "part-1.parquet"),
-        )
-        query.processAllAvailable()  # a later trigger delivers the file that landed since
+        _land_again(landing, "part-1.parquet")
+        live.processAllAvailable()
+        assert spark.read.parquet(f"{root}/topic").count() == 2 * rows
+        assert archive.isActive
+    finally:
+        live.stop()
+        archive.stop()
+
+
+def test_trickling_rows_fill_archive_files_and_the_rest_is_flushed_in_time(spark):
+    landing, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = os.path.join(landing, "warehouse_readings.parquet")
+    os.makedirs(table)
+
+    def land(first, last):
+        rows = spark.range(first, last).selectExpr("id AS Gear", "'t' AS topic", "'s_0' AS clientid")
+        rows.coalesce(1).write.mode("append").parquet(table)
+
+    land(0, 4)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        query = sr.archive_stream(spark, landing, root, trigger="1 second", max_wait_ms=20_000)
+        read = lambda: sum(p["numInputRows"] for p in query.recentProgress)
+        try:
+            _wait_until(lambda: read() == 4)
+            land(4, 8)
+            _wait_until(lambda: read() == 8)
+            land(8, 13)
+            _wait_until(lambda: read() == 13)
+            early = _file_sizes(spark, f"{root}/archive")
+            _wait_until(lambda: sum(_file_sizes(spark, f"{root}/archive")) == 13)
+        finally:
+            query.stop()
     finally:
-        query.stop()
-    archive = spark.read.parquet(f"{root}/archive")
-    assert spark.read.parquet(f"{root}/topic").count() == archive.count() == 2 * rows
-    assert archive.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 10
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert early == [10]
+    assert sorted(_file_sizes(spark, f"{root}/archive")) == [3, 10]
+    assert {r["Gear"] for r in spark.read.parquet(f"{root}/archive").collect()} == set(range(13))
 
 
 def test_drain_runs_once_per_copy(spark, landing):
