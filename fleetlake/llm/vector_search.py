@@ -18,18 +18,22 @@ from pyspark.sql import functions as F
 
 from fleetlake.session import materialize
 
-#: Rows of an index block, and queries that meet a block in one group.
-BLOCK_ROWS = 32_768
-QUERIES_TOGETHER = 512
+#: Components in an index block, which bounds its memory for vectors of any width.
+BLOCK_CELLS = 2**22
+#: Components of the queries that meet a block in one group: at least, to keep all tasks busy, and at most.
+LEAST_QUERY_CELLS, LARGEST_QUERY_CELLS = 2**16, 2**20
 #: Lowest slices of each component that the first sum leaves out.
 LEFT_OUT = 2
-#: Larger components would overflow a 64-bit score.
-LARGEST = 2.0**20
+#: Vectors with a larger code get blocks of their own, so that others need few slices.
+WIDE_CODE = 2**28
 
 
 def quantised(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of every component; null for a vector that is null, or holds a null or non-finite one."""
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < LARGEST))
+    """``floor(scale * x)`` of every component; null for a vector that is null, or holds a null or non-finite one.
+
+    A product beyond the range of a long counts as the end of that range.
+    """
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
@@ -45,12 +49,46 @@ def _matrix(codes: pa.ChunkedArray, width: int) -> np.ndarray:
 def slice_block(codes: np.ndarray) -> tuple[np.ndarray, int]:
     """Bit slices (dimension, bit, word of 64 rows) of ``codes - least``, and ``least``."""
     least = int(codes.min()) if codes.size else 0
-    shifted = (codes - least).astype(np.uint64)
-    bits = max(1, int(shifted.max()).bit_length()) if codes.size else 1
+    # Wrapped around, the difference of any two longs fits 64 unsigned bits.
     padded = np.zeros((codes.shape[1], -(-len(codes) // 64) * 64), np.uint64)
-    padded[:, : len(codes)] = shifted.T
-    planes = (padded[:, None, :] >> np.arange(bits, dtype=np.uint64)[None, :, None]) & np.uint64(1)
-    return np.packbits(planes.astype(np.uint8), axis=2, bitorder="little").view(np.uint64), least
+    padded[:, : len(codes)] = codes.T.view(np.uint64) - np.int64(least).astype(np.uint64)
+    bits = max(1, int(padded.max()).bit_length()) if codes.size else 1
+    slices = np.empty((codes.shape[1], bits, padded.shape[1] // 64), np.uint64)
+    for bit in range(bits):
+        plane = (padded >> np.uint64(bit)).astype(np.uint8) & 1
+        slices[:, bit] = np.packbits(plane, axis=1, bitorder="little").view(np.uint64)
+    return slices, least
+
+
+def unsliced(slices: np.ndarray, least: int) -> np.ndarray:
+    """The codes of a block, one row for each dimension."""
+    codes = np.full((len(slices), slices.shape[2] * 64), np.int64(least).astype(np.uint64))
+    for bit in range(slices.shape[1]):
+        plane = np.unpackbits(np.ascontiguousarray(slices[:, bit]).view(np.uint8), axis=1, bitorder="little")
+        codes += plane.astype(np.uint64) << np.uint64(bit)
+    return codes.view(np.int64)
+
+
+def wide_products(codes: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of any longs; one beyond the range of a long counts as the end of that range.
+
+    Numbers are cut into four digits of 16 bits, the highest of them signed, and multiplied digit by digit.
+    """
+    xs, qs = ([*((v >> 16 * i) & 0xFFFF for i in range(3)), v >> 48] for v in (codes, query))
+    digits = np.zeros((8, codes.shape[1]), np.int64)
+    for i, x in enumerate(xs):
+        for j, q in enumerate(qs):
+            if q.any():
+                digits[i + j] += q @ x
+    for place in range(7):
+        digits[place + 1] += digits[place] >> 16
+        digits[place] &= 0xFFFF
+    negative = digits[7] < 0
+    beyond = (digits[4:7] != np.where(negative, 0xFFFF, 0)).any(axis=0) | (digits[7] != -negative.astype(np.int64))
+    beyond |= (digits[3] >> 15 == 1) != negative
+    ends = np.iinfo(np.int64)
+    low = digits[0] | digits[1] << 16 | digits[2] << 32 | digits[3] << 48
+    return np.where(beyond, np.where(negative, ends.min, ends.max), low)
 
 
 def add_slices(columns: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -126,8 +164,24 @@ def search_block(
     return ids[found[best]], scores[best]
 
 
-def build_index(vectors: DataFrame, width: int, blocks: int) -> DataFrame:
-    """One row for each block of ``vectors`` (``id``, ``codes``): its ids and its bit slices."""
+def search_wide_block(codes: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``search_block``, for codes or queries whose scores may not fit a long."""
+    others = np.flatnonzero(ids != own)
+    scores = wide_products(codes[:, : len(ids)], query)[others]
+    # The complement turns the order round without leaving the range of a long.
+    best = np.lexsort((ids[others], ~scores))[:k]
+    return ids[others[best]], scores[best]
+
+
+def _is_wide(codes: str) -> Column:
+    return F.exists(codes, lambda x: (x >= WIDE_CODE) | (x <= -WIDE_CODE))
+
+
+def build_index(vectors: DataFrame, width: int, blocks: int, wide_blocks: int) -> DataFrame:
+    """One row for each block of ``vectors`` (``id``, ``codes``): its ids and its bit slices.
+
+    Vectors with large codes go to the last ``wide_blocks`` blocks.
+    """
 
     def block(table: pa.Table) -> pa.Table:
         slices, least = slice_block(_matrix(table["codes"], width))
@@ -141,7 +195,9 @@ def build_index(vectors: DataFrame, width: int, blocks: int) -> DataFrame:
             }
         )
 
-    keyed = vectors.select("id", "codes", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+    place = F.xxhash64("id", "codes")
+    wide = blocks + F.pmod(place, F.lit(max(1, wide_blocks)))
+    keyed = vectors.select("id", "codes", F.when(_is_wide("codes"), wide).otherwise(F.pmod(place, F.lit(blocks))).alias("block"))
     return keyed.groupBy("block").applyInArrow(block, "block long, ids binary, bits int, least long, slices binary")
 
 
@@ -151,15 +207,22 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both have ``id`` (long) and ``codes`` (array of long).  Returns ``query_id, rank, vec_id,
     score``, ties to the smaller id.  Rows with a null id or null codes take no part; a
     query is not compared with rows of its own id.  Shorter vectors count as filled up with
-    zeros.  Without vectors or queries the result is empty.
+    zeros.  Several vectors with one id are ranked each on its own.  A score beyond the range of
+    a long counts as the end of that range.  Without vectors or queries the result is empty.
     """
     vectors = materialize(vectors.where(F.col("id").isNotNull() & F.col("codes").isNotNull()), "vector-codes")
     queries = queries.where(F.col("id").isNotNull() & F.col("codes").isNotNull()).distinct()
-    rows, width = vectors.agg(F.count("*"), F.max(F.size("codes"))).first()
+    rows, wide, width = vectors.agg(F.count("*"), F.count_if(_is_wide("codes")), F.max(F.size("codes"))).first()
     asked, longest = queries.agg(F.count("*"), F.max(F.size("codes"))).first()
     width = max(width or 0, longest or 0, 1)
-    blocks, chunks = 1 + rows // BLOCK_ROWS, 1 + asked // QUERIES_TOGETHER
-    index = build_index(vectors, width, blocks)
+    blocks = 1 + (rows - wide) * width // BLOCK_CELLS
+    wide_blocks = -(-wide * width // BLOCK_CELLS)
+    every = blocks + wide_blocks
+    # Each group of queries needs a copy of the index: no more of them than memory or idle tasks call for.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = min(asked * width // LEAST_QUERY_CELLS, tasks // every)
+    chunks = 1 + max(asked * width // LARGEST_QUERY_CELLS, busy)
+    index = build_index(vectors, width, blocks, wide_blocks)
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         columns: dict[str, list[np.ndarray]] = {"query_id": [], "vec_id": [], "score": []}
@@ -167,8 +230,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             row = {c: block[c][0].as_py() for c in ("ids", "bits", "least", "slices")}
             ids = np.frombuffer(row["ids"], np.int64)
             slices = np.frombuffer(row["slices"], np.uint64).reshape(width, row["bits"], -1)
+            largest = max(abs(row["least"]), abs(row["least"] + 2 ** row["bits"]))
+            codes = None
             for own, query in zip(asked["id"].to_pylist(), _matrix(asked["codes"], width), strict=True):
-                found, scores = search_block(slices, row["least"], ids, query, own, k)
+                if largest * float(np.abs(query.astype(float)).sum()) < 2.0**61:
+                    found, scores = search_block(slices, row["least"], ids, query, own, k)
+                else:
+                    codes = unsliced(slices, row["least"]) if codes is None else codes
+                    found, scores = search_wide_block(codes, ids, query, own, k)
                 columns["query_id"].append(np.full(len(found), own))
                 columns["vec_id"].append(found)
                 columns["score"].append(scores)
@@ -180,7 +249,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         "id",
         "codes",
         F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int").alias("chunk"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(every - 1).cast("long"))).alias("block"),
     )
     found = (
         left.groupBy("block", "chunk")
