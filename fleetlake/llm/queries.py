@@ -24,7 +24,7 @@ from fleetlake.llm.vector_search import quantised, top_products
 from fleetlake.llm.worker import id_bucket
 from fleetlake.sources.tables import read_table
 
-#: Labelled documents that a classifier is fitted on, for each label, and their longest text.
+#: Labelled documents that a classifier is fitted on, for each label, and the characters taken of each.
 TOXICITY_SAMPLE = 2_000
 LANGUAGE_SAMPLE = 1_000
 QUALITY_SAMPLE = 2_000
