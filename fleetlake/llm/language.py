@@ -26,7 +26,7 @@ from fleetlake.llm.worker import kept, slices
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SMOOTHING = 0.05
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 200_000
 
 
 def _trigrams(run: str) -> list[str]:

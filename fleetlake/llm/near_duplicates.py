@@ -57,7 +57,7 @@ _FACTORS = _RANDOM.integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uin
 _SHIFTS = _RANDOM.integers(0, 2**63, HASHES, np.uint64)
 #: The signature values that each tree looks at, in order.
 _ORDERS = np.stack([_RANDOM.permutation(HASHES)[:FIRST_DEPTH] for _ in range(TREES)])
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 200_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ _BETWEEN_SENTENCES = re.compile(r"(?<=[.!?])\s+|\n+")
 _LETTERS = re.compile(r"[^\W\d_]+")
 #: Prefix lengths that stand for a word's family of forms.
 _PREFIXES = (4, 5, 6, 7, 8)
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 250_000
 
 
 def _features(word: str) -> list[str]:
