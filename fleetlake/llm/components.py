@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.session import materialize
+from fleetlake.session import materialize, shuffled
 
 
 def _to_least(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -17,11 +17,11 @@ def _to_least(links: DataFrame, larger_only: bool) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     if larger_only:
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        tied = both.join(least, "a").where("b > a").select(F.col("m").alias("a"), "b")
+        tied = both.join(shuffled(least), "a").where("b > a").select(F.col("m").alias("a"), "b")
     else:
         down = both.where("b < a")
         least = down.groupBy("a").agg(F.min("b").alias("m"))
-        tied = down.join(least, "a").select(F.col("m").alias("a"), "b").union(least.select(F.col("m").alias("a"), F.col("a").alias("b")))
+        tied = down.join(shuffled(least), "a").select(F.col("m").alias("a"), "b").union(least.select(F.col("m").alias("a"), F.col("a").alias("b")))
     return tied.where("a < b").distinct()
 
 

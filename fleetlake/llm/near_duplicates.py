@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.worker import kept, slices
-from fleetlake.session import materialize
+from fleetlake.session import materialize, shuffled
 
 WORDS = 5
 SIMILAR = 0.8
@@ -158,7 +158,7 @@ def _sketch(signature: Column | str) -> Column:
 
 def checked_broadcast(ids: DataFrame) -> DataFrame:
     """Send a written list of ids to every executor if it is short; otherwise let the join shuffle."""
-    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else shuffled(ids)
 
 
 def _shingle_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
@@ -177,8 +177,8 @@ def _similarity(a: str, b: str) -> Column:
 def _similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of ids whose texts are similar, with their exact ``similarity``."""
     sets = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
-    first = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("s").alias("sa")), "a")
-    both = first.join(sets.select(F.col("doc_id").alias("b"), F.col("s").alias("sb")), "b")
+    first = pairs.join(shuffled(sets.select(F.col("doc_id").alias("a"), F.col("s").alias("sa"))), "a")
+    both = first.join(shuffled(sets.select(F.col("doc_id").alias("b"), F.col("s").alias("sb"))), "b")
     return both.select("a", "b", _similarity("sa", "sb").alias("similarity")).where(F.col("similarity") >= SIMILAR)
 
 
@@ -199,32 +199,32 @@ def _new_links(texts: DataFrame, docs: DataFrame, links: DataFrame | None, depth
         "doc_id", F.explode(_bucket_keys("signature", depth)).alias("key")
     )
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    entries = materialize(entries.join(shared, "key"), "buckets")
+    entries = materialize(entries.join(shuffled(shared), "key"), "buckets")
     met = entries.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    centres = entries.join(met, "doc_id").groupBy("key").agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("centre"))
-    entries = materialize(entries.join(centres, "key"), "centred-buckets")
+    centres = entries.join(shuffled(met), "doc_id").groupBy("key").agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("centre"))
+    entries = materialize(entries.join(shuffled(centres), "key"), "centred-buckets")
     pairs = entries.where("doc_id != centre").select(*_ordered(F.col("doc_id"), F.col("centre"))).distinct()
-    pairs = materialize(pairs if links is None else pairs.join(links, ["a", "b"], "left_anti"), "pairs")
+    pairs = materialize(pairs if links is None else pairs.join(shuffled(links), ["a", "b"], "left_anti"), "pairs")
     found = materialize(_similar_pairs(pairs, docs), "similar")
     every = found if links is None else links.union(found)
 
     groups = connected_components(every)
     placed = (
         entries.where("n > 2")
-        .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .join(shuffled(groups.withColumnRenamed("id", "doc_id")), "doc_id", "left")
         .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = materialize(placed.join(split.select("key"), "key"), "open-buckets")
+    placed = materialize(placed.join(shuffled(split.select("key")), "key"), "open-buckets")
     sets = _shingle_sets(placed.select("doc_id"), docs)
     sketches = texts.where("signature is not null").select("doc_id", "size", _sketch("signature").alias("k"))
-    placed = placed.join(sketches.select("doc_id", "size", "k.*"), "doc_id").join(sets, "doc_id")
+    placed = placed.join(shuffled(sketches.select("doc_id", "size", "k.*")), "doc_id").join(shuffled(sets), "doc_id")
     one, other = placed.alias("x"), placed.alias("y")
     apart = sum(F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(4))
     # Texts around one common passage meet often and are rarely similar.  All tests are part of the
     # join, the cheap ones first, so that only links leave it.
     rest = one.join(
-        other,
+        shuffled(other),
         F.expr("x.key = y.key and x.doc_id < y.doc_id and x.component != y.component")
         & F.expr(f"least(x.size, y.size) >= {SIMILAR} * greatest(x.size, y.size)")
         & (apart <= SKETCH_BITS)
@@ -273,7 +273,7 @@ def _link_counts(groups: DataFrame, docs: DataFrame) -> DataFrame:
     members = groups.join(checked_broadcast(sizes), "component")
     members = materialize(members.withColumnRenamed("id", "doc_id"), "members")
     larger = members.where("members > 2").select("doc_id", "component")
-    larger = larger.join(_shingle_sets(larger.select("doc_id"), docs), "doc_id")
+    larger = larger.join(shuffled(_shingle_sets(larger.select("doc_id"), docs)), "doc_id")
     weight = F.sum(F.greatest(F.size("s"), F.lit(LEAST_WEIGHT)))
     # Enough pairs of blocks to keep all tasks busy with one group, and more only where blocks would be too large.
     busy = math.ceil(math.sqrt(8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
@@ -320,9 +320,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
     counts = _link_counts(groups, docs)
     groups = groups.withColumnRenamed("id", "copy_of")
-    classes = texts.select("digest", F.col("doc_id").alias("copy_of")).join(counts, "copy_of", "left").join(groups, "copy_of", "left")
+    classes = texts.select("digest", F.col("doc_id").alias("copy_of"))
+    classes = classes.join(shuffled(counts), "copy_of", "left").join(shuffled(groups), "copy_of", "left")
     own = F.col("doc_id")
-    return signed.select("doc_id", "digest").join(classes, "digest", "left").select(
+    return signed.select("doc_id", "digest").join(shuffled(classes), "digest", "left").select(
         "doc_id",
         F.when(own.isNotNull(), F.coalesce("copy_of", own)).alias("copy_of"),
         F.when(own.isNotNull(), F.coalesce("component", "copy_of", own)).alias("class_id"),
