@@ -15,17 +15,19 @@ from fleetlake.llm.packing import pack_documents
 from fleetlake.llm.queries import SEQUENCE_TOKENS, fit_languages, fit_toxicity, tokenizer_file
 from fleetlake.llm.secret_scan import mask_secrets
 from fleetlake.llm.toxicity import toxicity
-from fleetlake.session import materialize
+from fleetlake.session import materialize, use_short_batches
 from fleetlake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic, by a model of the labelled ones."""
+    use_short_batches(spark)
     return docs.where(toxicity(F.col("text"), fit_toxicity(docs, read_table(spark, data_dir, "labels"))) < 0.5)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a known main language; those without letters go."""
+    use_short_batches(spark)
     return docs.where(language_mixture(F.col("text"), fit_languages(docs))[0]["lang"] != UNDETERMINED)
 
 
@@ -34,6 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows that repeat an id and its text count as one document.  Rows without an id stay.
     """
+    use_short_batches(spark)
     classes = materialize(near_duplicates(docs), "classes")
     others = materialize(classes.where("doc_id != class_id").select("doc_id").distinct(), "other-copies")
     kept = docs.join(checked_broadcast(others), "doc_id", "left_anti").select(docs.columns)
@@ -47,12 +50,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with secrets masked in their texts."""
+    use_short_batches(spark)
     masked = docs.withColumn("text", mask_secrets(F.col("text")))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in training sequences."""
+    use_short_batches(spark)
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
 
 

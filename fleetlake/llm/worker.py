@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 #: Characters of text handled at once inside a task.
-SLICE_CHARACTERS = 4_000_000
+SLICE_CHARACTERS = 1_000_000
 _kept: dict[tuple[str, int], object] = {}
 
 
