@@ -25,7 +25,6 @@ from fleetlake.streaming.aggregates import add_to_aggregates
 from fleetlake.streaming.runner import BATCH, for_each_batch, run, table_stream, upsert_partitions, write_batch
 from fleetlake.streaming.topics import TopicWriter, folder_topic
 
-
 def _paths(spark: SparkSession, name: str, root: str | None) -> str:
     return root or work_dir(spark, name)
 
@@ -133,7 +132,7 @@ def relay_stream(
         .when(F.col("_doc").isNull(), F.lit("bad_json"))
         .otherwise(F.lit("ok")),
     ).drop("_doc")
-    return run(checked.writeStream.foreachBatch(for_each_batch(sink)), f"{root}/_checkpoint", trigger)
+    return run(checked.writeStream.foreachBatch(for_each_batch(sink, f"{root}/_staging")), f"{root}/_checkpoint", trigger)
 
 
 def stream_relay(
@@ -181,7 +180,7 @@ def dedupe_stream(spark: SparkSession, data_dir: str, root: str, source: DataFra
         write_batch(clustered, table, batch_id, partition_by=["publish_day"])
 
     stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
-    run(stream.writeStream.foreachBatch(for_each_batch(sink)), f"{root}/_checkpoint")
+    run(stream.writeStream.foreachBatch(for_each_batch(sink, f"{root}/_staging")), f"{root}/_checkpoint")
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.streaming import messages as sm
 from fleetlake.streaming import readings as sr
-from fleetlake.streaming.runner import write_batch
+from fleetlake.streaming.runner import for_each_batch, write_batch
 
 
 @pytest.fixture()
@@ -49,6 +49,18 @@ def test_replayed_batch_overwrites_itself(spark):
     assert spark.read.parquet(f"{root}/t").count() == 30
 
 
+def test_sinks_share_a_batch_that_no_executor_keeps(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    seen = []
+
+    def sink(rows, batch_id):
+        seen.append((batch_id, rows.count(), rows.storageLevel.useMemory, rows.agg(F.sum("id")).first()[0]))
+
+    for_each_batch(sink, f"{root}/_staging")(spark.range(25), 7)
+    assert seen == [(7, 25, False, 300)]
+    assert os.listdir(f"{root}/_staging") == []
+
+
 def test_warehouse_load_splits_every_message(spark, landing):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sm.warehouse_load_stream(spark, landing, root)
