@@ -22,7 +22,7 @@ from fleetlake.session import work_dir
 from fleetlake.sinks.lake import read_partitions
 from fleetlake.sources.tables import MESSAGES
 from fleetlake.streaming.aggregates import add_to_aggregates
-from fleetlake.streaming.runner import BATCH, for_each_batch, run, table_stream, upsert_partitions, write_batch
+from fleetlake.streaming.runner import BATCH, computed_once, for_each_batch, run, table_stream, upsert_partitions, write_batch
 from fleetlake.streaming.topics import TopicWriter, folder_topic
 
 def _paths(spark: SparkSession, name: str, root: str | None) -> str:
@@ -46,12 +46,9 @@ def ingest_stream(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = msg.parse_messages(batch).persist()
-        try:
+        with computed_once(msg.parse_messages(batch), f"{root}/_staging") as parsed:
             write_batch(msg.stream_readings(parsed, window_seconds), f"{root}/stream_table", batch_id)
             write_batch(msg.rejected_rows(parsed), f"{root}/rejects", batch_id)
-        finally:
-            parsed.unpersist()
 
     stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
     return run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint", trigger)
