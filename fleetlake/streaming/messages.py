@@ -7,6 +7,7 @@ locations so that restarts resume instead of starting over.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,10 @@ from fleetlake.streaming.aggregates import add_to_aggregates
 from fleetlake.streaming.runner import BATCH, computed_once, for_each_batch, run, table_stream, upsert_partitions, write_batch
 from fleetlake.streaming.topics import TopicWriter, folder_topic
 
+#: Rows that a task sorts into hour partitions on average, at most.
+TASK_ROWS = 1_000_000
+
+
 def _paths(spark: SparkSession, name: str, root: str | None) -> str:
     return root or work_dir(spark, name)
 
@@ -67,14 +72,11 @@ def warehouse_load_stream(
     """Load messages into ``root/warehouse`` (hour partitions) and refusals into ``root/errors``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = msg.parse_for_warehouse(batch).persist()
-        try:
-            rows = msg.warehouse_rows(parsed)
-            rows = rows.repartitionByRange(batch.sparkSession.sparkContext.defaultParallelism, "event_hour", "dateHour")
+        with computed_once(msg.parse_for_warehouse(batch), f"{root}/_staging") as parsed:
+            tasks = max(batch.sparkSession.sparkContext.defaultParallelism, math.ceil(parsed.count() / TASK_ROWS))
+            rows = msg.warehouse_rows(parsed).repartitionByRange(tasks, "event_hour", "dateHour")
             write_batch(rows, f"{root}/warehouse", batch_id, partition_by=["event_hour"])
             write_batch(msg.rejected_rows(parsed), f"{root}/errors", batch_id)
-        finally:
-            parsed.unpersist()
 
     stream = source if source is not None else table_stream(spark, data_dir, MESSAGES)
     return run(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint", trigger)

@@ -61,6 +61,23 @@ def test_sinks_share_a_batch_that_no_executor_keeps(spark):
     assert os.listdir(f"{root}/_staging") == []
 
 
+def test_large_warehouse_loads_are_cut_into_more_tasks(spark, monkeypatch):
+    folder, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    reading = F.format_string('{"dateHour": "2026-03-05T14:00:%02d", "gpsSpeed": 1.5}', F.col("id") % 60)
+    spark.range(60).select(
+        F.col("id").cast("string").alias("message_id"),
+        F.lit("t").alias("topic"),
+        F.lit("c").alias("clientid"),
+        F.lit("2026-03-05 14:00:00").cast("timestamp").alias("publish_time"),
+        reading.cast("binary").alias("payload"),
+    ).write.parquet(f"{folder}/sensor_messages.parquet")
+    monkeypatch.setattr(sm, "TASK_ROWS", 2)
+    sm.warehouse_load_stream(spark, folder, root)
+    loaded = spark.read.parquet(f"{root}/warehouse")
+    assert loaded.count() == 60
+    assert len(loaded.inputFiles()) > spark.sparkContext.defaultParallelism
+
+
 def test_warehouse_load_splits_every_message(spark, landing):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sm.warehouse_load_stream(spark, landing, root)
